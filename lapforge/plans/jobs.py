@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.plans import gold, silver
+from lapforge.plans import gold, reports, silver
 from lapforge.session import run_dir
 from lapforge.sources.landing import read_table
 from lapforge.sources.tables import TableStore
@@ -105,3 +105,77 @@ def driver_season_race_results(spark: SparkSession, base: str, params=None) -> D
     out = gold.driver_season_race_results(fr, dr, p)
     store = job_store(spark, "driver_season_race_results")
     return store.replace(out, "gold", "driver_season_race_results").orderBy("round")
+
+
+# ---------------------------------------------------------------------------
+# reports over the landing tables
+
+
+def latest_results(spark: SparkSession, base: str) -> DataFrame:
+    """Results without repeated and superseded rows, stored as a deduplicated table."""
+    out = reports.latest_results(landing(spark, base, "results"))
+    return job_store(spark, "latest_results").replace(out, "silver", "results_latest")
+
+
+def season_points_table(spark: SparkSession, base: str) -> DataFrame:
+    return reports.season_points_table(landing(spark, base, "results"))
+
+
+def constructor_season_points(spark: SparkSession, base: str) -> DataFrame:
+    return reports.constructor_season_points(landing(spark, base, "results"))
+
+
+def driver_career_summary(spark: SparkSession, base: str) -> DataFrame:
+    return reports.driver_career_summary(landing(spark, base, "results"))
+
+
+def grid_vs_finish_by_circuit(spark: SparkSession, base: str) -> DataFrame:
+    return reports.grid_vs_finish_by_circuit(landing(spark, base, "results"))
+
+
+def standings_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return reports.standings_reconciliation(landing(spark, base, "driverstandings"), landing(spark, base, "results"))
+
+
+def teammate_head_to_head(spark: SparkSession, base: str) -> DataFrame:
+    return reports.teammate_head_to_head(landing(spark, base, "results"))
+
+
+def qualifying_conversion(spark: SparkSession, base: str) -> DataFrame:
+    return reports.qualifying_conversion(landing(spark, base, "qualifying"), landing(spark, base, "results"))
+
+
+def driver_race_pace(spark: SparkSession, base: str) -> DataFrame:
+    return reports.driver_race_pace(landing(spark, base, "laps"))
+
+
+def fastest_lap_per_race(spark: SparkSession, base: str) -> DataFrame:
+    return reports.fastest_lap_per_race(landing(spark, base, "laps"))
+
+
+def circuit_lap_records(spark: SparkSession, base: str) -> DataFrame:
+    return reports.circuit_lap_records(landing(spark, base, "laps"))
+
+
+def lap_position_changes(spark: SparkSession, base: str) -> DataFrame:
+    return reports.lap_position_changes(landing(spark, base, "laps"))
+
+
+def stint_summary(spark: SparkSession, base: str) -> DataFrame:
+    return reports.stint_summary(landing(spark, base, "laps"), landing(spark, base, "pitstops"))
+
+
+def pit_stop_summary(spark: SparkSession, base: str) -> DataFrame:
+    return reports.pit_stop_summary(landing(spark, base, "pitstops"))
+
+
+def best_qualifying_laps(spark: SparkSession, base: str) -> DataFrame:
+    return reports.best_qualifying_laps(landing(spark, base, "qualifying"))
+
+
+def approx_distinct_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return reports.approx_distinct_drivers(landing(spark, base, "laps"))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return reports.approx_lap_time_quantiles(landing(spark, base, "laps"))
