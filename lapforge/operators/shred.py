@@ -362,6 +362,7 @@ def shred(
     column: str = "body",
     keep: Iterable[str] = (),
     parsed: str | None = None,
+    positions: str | None = None,
 ) -> DataFrame:
     """One output row per match of ``spec.row_path`` in each document.
 
@@ -407,6 +408,7 @@ def shred(
             v, absent, is_null = _raw_value(el, r[1])
             exprs += [v.alias(f"__v_{f.name}"), absent.alias(f"__a_{f.name}"), is_null.alias(f"__n_{f.name}")]
         prev = [F.col(c) for c in carried]
+        carried += [f"__pos{li}"] if lv.to_next is not None and positions and not lv.single else []
         carried += [
             f"{p}{f.name}"
             for f in spec.fields
@@ -423,6 +425,8 @@ def shred(
         else:
             nxt = F.try_variant_get(el, _json_path(lv.to_next), "array<variant>")
         cur = cur.select(*keep_cols, *prev, *exprs, *raws, F.posexplode(nxt).alias("__pos", "__el"))
+        if positions and not lv.single:
+            cur = cur.withColumn(f"__pos{li}", F.col("__pos"))
         if raw_names:
             # follow the raw text structure down to the exploded element
             nav = [F.try_element_at(_navigate(F.col(c), lv.to_next), F.col("__pos") + 1).alias(c) for c in raw_names]
@@ -438,6 +442,9 @@ def shred(
             continue
         raw = _navigate(F.col("__raw"), r[1]) if f.name in raw_fields else None
         out.append(_finish(f, F.col(f"__v_{f.name}"), F.col(f"__a_{f.name}"), F.col(f"__n_{f.name}"), raw).alias(f.name))
+    if positions:
+        pos_cols = sorted(c for c in cur.columns if c.startswith("__pos") and c != "__pos")
+        out.append(F.array(*[F.col(c) for c in pos_cols]).alias(positions))
     return cur.select(*out, *keep_cols)
 
 

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.plans import gold, reports, silver
+from lapforge.plans import gold, planning, reports, silver
+from lapforge.plans import landing as landing_plan
+from lapforge.plans import payloads as payload_plan
 from lapforge.session import run_dir
-from lapforge.sources.landing import read_table
+from lapforge.sources import landing as landing_src
+from lapforge.sources.landing import append_load, read_landing, read_table, table_path
 from lapforge.sources.tables import TableStore
 from lapforge.operators.history import replace_by_key
 
@@ -179,3 +182,181 @@ def approx_distinct_drivers(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_lap_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return reports.approx_lap_time_quantiles(landing(spark, base, "laps"))
+
+
+# ---------------------------------------------------------------------------
+# landing: flatten responses and append them under their load
+
+
+STANDINGS_ENTITIES = ("driverstandings", "constructorstandings")
+
+
+def land_table(spark: SparkSession, base: str, table: str, store: TableStore | None = None) -> DataFrame:
+    """Flatten the responses of one entity and append the rows to its landing
+    table under each response's load. Responses without a usable body are
+    written to a quarantine table; standings responses are archived whole
+    before flattening and a schema-drift report between the previous and the
+    newest load is stored. Returns the landing table as stored."""
+    store = store or job_store(spark, f"land_{table}")
+    pl = landing(spark, base, "payloads")
+    entity = landing_plan.SOURCE_ENTITY[table]
+    store.write(payload_plan.unusable_responses(pl, entity), "quarantine", f"{table}_responses")
+    if entity in STANDINGS_ENTITIES:
+        raw = landing_plan.usable_responses(pl, entity).select(
+            "response_id", "series", "url", "fetched_at", "body", "load_id"
+        )
+        append_load(raw, f"{store.root}/raw/{entity}")
+    path = f"{store.root}/landing/{table}"
+    append_load(landing_plan.flatten(pl, table), path)
+    if entity in STANDINGS_ENTITIES:
+        loads = [r[0] for r in pl.where(F.col("entity") == entity).select("load_id").distinct().orderBy("load_id").collect()]
+        if len(loads) >= 2:
+            drift = payload_plan.payload_drift(spark, pl, entity, loads[-2], loads[-1])
+            store.write(drift, "reports", f"schema_drift_{entity}")
+    return read_landing(spark, path, landing_plan.landing_schema(table))
+
+
+def land_seasons(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "seasons")
+
+
+def land_circuits(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "circuits")
+
+
+def land_races(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "races")
+
+
+def land_results(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "results")
+
+
+def land_laps(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "laps")
+
+
+def land_pitstops(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "pitstops")
+
+
+def land_qualifying(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "qualifying")
+
+
+def land_sprint(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "sprint")
+
+
+def land_driver_standings(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "driverstandings")
+
+
+def land_constructor_standings(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "constructorstandings")
+
+
+def land_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return land_table(spark, base, "drivers")
+
+
+# ---------------------------------------------------------------------------
+# responses
+
+
+def check_payload_contract(spark: SparkSession, base: str) -> DataFrame:
+    """Envelope rule violations per response; the failing responses (with
+    their broken rules) are stored in a quarantine table apart from landing."""
+    pl = landing(spark, base, "payloads")
+    v = payload_plan.contract_violations(pl)
+    failing = pl.join(
+        v.groupBy("response_id").agg(F.sort_array(F.collect_list("rule")).alias("rules")), "response_id", "inner"
+    )
+    store = job_store(spark, "check_payload_contract")
+    store.write(failing, "quarantine", "payloads")
+    q = store.read("quarantine", "payloads")
+    return q.select("response_id", "entity", F.explode("rules").alias("rule"))
+
+
+def probe_total(spark: SparkSession, base: str) -> DataFrame:
+    return payload_plan.probe_total(landing(spark, base, "payloads"))
+
+
+def paginate_offsets(spark: SparkSession, base: str) -> DataFrame:
+    return payload_plan.paginate_offsets(landing(spark, base, "payloads"))
+
+
+def resume_pending(spark: SparkSession, base: str) -> DataFrame:
+    return payload_plan.resume_pending(landing(spark, base, "payloads"))
+
+
+def schema_drift(spark: SparkSession, base: str, entity: str = "driverstandings", old_load=None, new_load=None) -> DataFrame:
+    """Drift of an endpoint's responses between two loads (default: the
+    oldest and the newest load holding that endpoint)."""
+    pl = landing(spark, base, "payloads")
+    if old_load is None or new_load is None:
+        lo, hi = pl.where(F.col("entity") == entity).agg(F.min("load_id"), F.max("load_id")).first()
+        old_load = lo if old_load is None else old_load
+        new_load = hi if new_load is None else new_load
+    return payload_plan.payload_drift(spark, pl, entity, old_load, new_load)
+
+
+# ---------------------------------------------------------------------------
+# planning and lookups
+
+
+def driver_race_seasons(spark: SparkSession, base: str, driver_id: str = planning.DEFAULT_DRIVER) -> DataFrame:
+    return planning.driver_race_seasons(landing(spark, base, "drivers"), landing(spark, base, "races"), driver_id)
+
+
+def driver_race_rounds(spark: SparkSession, base: str, driver_id: str = planning.DEFAULT_DRIVER) -> DataFrame:
+    return planning.driver_race_rounds(landing(spark, base, "drivers"), landing(spark, base, "races"), driver_id)
+
+
+def request_urls(spark: SparkSession, base: str, driver_id: str = planning.DEFAULT_DRIVER) -> DataFrame:
+    return planning.request_urls(landing(spark, base, "drivers"), landing(spark, base, "races"), driver_id)
+
+
+def distinct_seasons(spark: SparkSession, base: str) -> DataFrame:
+    return planning.distinct_seasons(landing(spark, base, "drivers"))
+
+
+def driver_options(spark: SparkSession, base: str) -> DataFrame:
+    return planning.driver_options(landing(spark, base, "drivers"))
+
+
+def seasons_by_driver_name(
+    spark: SparkSession, base: str, given: str = planning.DEFAULT_GIVEN, family: str = planning.DEFAULT_FAMILY
+) -> DataFrame:
+    return planning.seasons_by_driver_name(landing(spark, base, "drivers"), given, family)
+
+
+def lap_trace(
+    spark: SparkSession,
+    base: str,
+    series: str | None = None,
+    season: str = "2026",
+    round_: str = "1",
+    driver_id: str = planning.DEFAULT_DRIVER,
+) -> DataFrame:
+    """The tracked driver's laps of round 1 of 2026; the series defaults to the
+    first championship (by name) in which that race has laps of the driver."""
+    laps = landing(spark, base, "laps")
+    if series is None:
+        row = (
+            laps.where((F.col("season") == season) & (F.col("round") == round_) & (F.col("driverId") == driver_id))
+            .agg(F.min("series"))
+            .first()
+        )
+        series = row[0] if row and row[0] is not None else ""
+    return planning.lap_trace(laps, series, season, round_, driver_id)
+
+
+def read_as_of(spark: SparkSession, base: str, version: int | None = None) -> DataFrame:
+    """Results as they stood at load ``version`` (default: the load before the
+    newest one)."""
+    path = table_path(base, "results")
+    if version is None:
+        loads = landing(spark, base, "results").select("load_id").distinct().orderBy(F.desc("load_id")).limit(2).collect()
+        version = loads[-1][0]
+    return landing_src.read_as_of(spark, path, version)
