@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.plans import gold, planning, reports, silver
+from lapforge.plans import gold, planning, reports, silver, warehouse
 from lapforge.plans import landing as landing_plan
 from lapforge.plans import payloads as payload_plan
 from lapforge.session import run_dir
 from lapforge.sources import landing as landing_src
 from lapforge.sources.landing import append_load, read_landing, read_table, table_path
+from lapforge.sources import tables as tables_src
 from lapforge.sources.tables import TableStore
 from lapforge.operators.history import replace_by_key
 
@@ -360,3 +361,104 @@ def read_as_of(spark: SparkSession, base: str, version: int | None = None) -> Da
         loads = landing(spark, base, "results").select("load_id").distinct().orderBy(F.desc("load_id")).limit(2).collect()
         version = loads[-1][0]
     return landing_src.read_as_of(spark, path, version)
+
+
+# ---------------------------------------------------------------------------
+# bronze, history, tests and the warehouse
+
+
+def _reader(spark: SparkSession, base: str):
+    return lambda t: landing(spark, base, t)
+
+
+def bronze_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the bronze copies of eight landing tables; returns bronze results."""
+    store = job_store(spark, "bronze_refresh")
+    warehouse.bronze_refresh(store, _reader(spark, base))
+    return store.read("bronze", "results")
+
+
+def bronze_circuits_incremental(spark: SparkSession, base: str) -> DataFrame:
+    store = job_store(spark, "bronze_circuits_incremental")
+    return warehouse.bronze_incremental(store, landing(spark, base, "circuits"), "circuits", warehouse.BRONZE_INCREMENTAL["circuits"])
+
+
+def bronze_driver_standings_incremental(spark: SparkSession, base: str) -> DataFrame:
+    store = job_store(spark, "bronze_driver_standings_incremental")
+    return warehouse.bronze_incremental(
+        store, landing(spark, base, "driverstandings"), "driverstandings", warehouse.BRONZE_INCREMENTAL["driverstandings"]
+    )
+
+
+def snap_driver(spark: SparkSession, base: str) -> DataFrame:
+    """Type-2 history of each driver's latest identity over all loads."""
+    store = job_store(spark, "snap_driver")
+    return warehouse.snap_driver(spark, store, landing(spark, base, "drivers"))
+
+
+def create_table_if_absent(spark: SparkSession, base: str, name: str = "circuits_snapshot") -> DataFrame:
+    """Register all circuits rows as view ``name`` and copy them into table
+    ``name`` unless that table already exists."""
+    store = job_store(spark, "create_table_if_absent")
+    return tables_src.create_table_if_absent(store, "bronze", name, landing(spark, base, "circuits"))
+
+
+def run_quality_tests(spark: SparkSession, base: str) -> DataFrame:
+    store = job_store(spark, "run_quality_tests")
+    models = {
+        n: silver.silver_model(n, bronze(spark, base, silver.SOURCES[n]))
+        for n in ("fct_results", "dim_drivers", "dim_constructors", "dim_circuits", "dim_races", "fct_qualifying")
+    }
+    return warehouse.run_quality_tests(spark, store, landing(spark, base, "results"), models)
+
+
+def json_records(spark: SparkSession, base: str) -> DataFrame:
+    """The flagship report as JSON records, written as a JSON lines file."""
+    fr = silver.silver_model("fct_results", bronze(spark, base, "results"))
+    dr = silver.silver_model("dim_races", bronze(spark, base, "races"))
+    report = gold.driver_season_race_results(fr, dr, gold.driver_season_params(spark))
+    records = warehouse.json_records(report)
+    path = f"{run_dir(spark, 'json_records')}/driver_season_race_results.jsonl"
+    records.write.text(path)
+    return spark.read.text(path).select(F.col("value").alias("record"))
+
+
+def union_tagged_tables(spark: SparkSession, base: str) -> DataFrame:
+    """All bronze, silver and gold tables stacked by column name and tagged."""
+    tabs: dict[tuple[str, str], DataFrame] = {}
+    for t in BRONZE_TABLES:
+        tabs[("bronze", t)] = bronze(spark, base, t)
+    for n in warehouse.SILVER_ORDER:
+        tabs[("silver", n)] = silver.silver_model(n, bronze(spark, base, silver.SOURCES[n]))
+    tabs[("silver", "snap_driver")] = warehouse.driver_history_backfill(landing(spark, base, "drivers"))
+    fr, dr = tabs[("silver", "fct_results")], tabs[("silver", "dim_races")]
+    params = gold.driver_season_params(spark)
+    tabs[("gold", "driver_season_params")] = params
+    tabs[("gold", "driver_season_race_results")] = gold.driver_season_race_results(fr, dr, params)
+    return warehouse.union_tagged_tables(tabs)
+
+
+DEFAULT_SQL = (
+    "SELECT series, season, count(*) AS races, sum(try_cast(points AS DOUBLE)) AS points "
+    "FROM results WHERE driverId = :driver GROUP BY series, season"
+)
+
+
+def sql_query(spark: SparkSession, base: str, query: str = DEFAULT_SQL, args: dict | None = None) -> DataFrame:
+    """Run a SQL statement with bound values over the landing tables,
+    registered as views under their names."""
+    for t in BRONZE_TABLES + ("payloads",):
+        landing(spark, base, t).createOrReplaceTempView(t)
+    return spark.sql(query, args=args if args is not None else {"driver": planning.DEFAULT_DRIVER})
+
+
+def build_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild every bronze, silver and gold table in dependency order."""
+    store = job_store(spark, "build_warehouse")
+    return warehouse.build_warehouse(spark, store, _reader(spark, base))
+
+
+BRONZE_TABLES = (
+    "circuits", "races", "results", "laps", "pitstops", "qualifying", "sprint",
+    "driverstandings", "constructorstandings", "drivers",
+)

@@ -144,3 +144,63 @@ def lap_trace(laps: DataFrame, series: str, season: str, round_: str, driver_id:
         )
         .orderBy(F.asc_nulls_last("lap_number"))
     )
+
+
+# Reference SQL (DuckDB) with the default parameters, over the landing tables.
+
+_TS = "(CASE WHEN regexp_full_match(trim(CAST(season AS VARCHAR), ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(CAST(season AS VARCHAR), ' ') AS INTEGER) END)"
+_TR = "(CASE WHEN regexp_full_match(trim(CAST(round AS VARCHAR), ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(CAST(round AS VARCHAR), ' ') AS INTEGER) END)"
+
+DRIVER_RACE_SEASONS_SQL = f"""
+SELECT DISTINCT d.series, d.season
+FROM (SELECT series, {_TS} AS season FROM drivers WHERE "driverId" = '{DEFAULT_DRIVER}') d
+JOIN (SELECT DISTINCT series, {_TS} AS season FROM races) r ON d.series = r.series AND d.season = r.season
+WHERE d.season IS NOT NULL
+"""
+
+DRIVER_RACE_ROUNDS_SQL = f"""
+WITH s AS ({DRIVER_RACE_SEASONS_SQL})
+SELECT DISTINCT r.series, r.season, r.round
+FROM (SELECT series, {_TS} AS season, {_TR} AS round FROM races) r
+JOIN s ON r.series = s.series AND r.season = s.season
+WHERE r.round IS NOT NULL
+"""
+
+REQUEST_URLS_SQL = f"""
+WITH s AS ({DRIVER_RACE_SEASONS_SQL}), r AS ({DRIVER_RACE_ROUNDS_SQL}),
+u AS (
+  SELECT '{FEED_BASE}/' || series || '/' || season || '/driverstandings.json?limit=100' AS url, series,
+         'driverstandings' AS entity, season, CAST(NULL AS INTEGER) AS round FROM s
+  UNION ALL SELECT '{FEED_BASE}/' || series || '/' || season || '/races.json?limit=100', series, 'races', season, NULL FROM s
+  UNION ALL SELECT '{FEED_BASE}/' || series || '/' || season || '/circuits.json?limit=300', series, 'circuits', season, NULL FROM s
+  UNION ALL SELECT '{FEED_BASE}/' || series || '/' || season || '/' || round || '/drivers/{DEFAULT_DRIVER}/laps.json?limit=300', series, 'laps', season, round FROM r
+  UNION ALL SELECT '{FEED_BASE}/' || series || '/' || season || '/' || round || '/drivers/{DEFAULT_DRIVER}/pitstops.json?limit=300', series, 'pitstops', season, round FROM r
+  UNION ALL SELECT '{FEED_BASE}/' || series || '/' || season || '/' || round || '/driverstandings.json?limit=300', series, 'driverstandings', season, round FROM r
+  UNION ALL SELECT '{FEED_BASE}/' || series || '/' || season || '/' || round || '/constructorstandings.json?limit=300', series, 'constructorstandings', season, round FROM r
+  UNION ALL SELECT '{FEED_BASE}/' || series || '/' || season || '/' || round || '/qualifying.json?limit=300', series, 'qualifying', season, round FROM r
+  UNION ALL SELECT '{FEED_BASE}/' || series || '/' || season || '/' || round || '/sprint.json?limit=300', series, 'sprint', season, round FROM r
+  UNION ALL SELECT '{FEED_BASE}/' || series || '/' || season || '/' || round || '/results.json?limit=100&offset=0', series, 'results', season, round FROM r
+)
+SELECT * FROM u
+"""
+
+DISTINCT_SEASONS_SQL = f"SELECT DISTINCT series, {_TS} AS season FROM drivers WHERE {_TS} IS NOT NULL"
+
+DRIVER_OPTIONS_SQL = 'SELECT DISTINCT "givenName" || \' \' || "familyName" AS full_name, "driverId" AS driver_id FROM drivers'
+
+SEASONS_BY_DRIVER_NAME_SQL = f"""
+SELECT DISTINCT {_TS} AS season FROM drivers
+WHERE "givenName" = '{DEFAULT_GIVEN}' AND "familyName" = '{DEFAULT_FAMILY}' AND {_TS} IS NOT NULL
+ORDER BY season
+"""
+
+LAP_TRACE_SQL = f"""
+WITH p AS (SELECT min(series) AS series FROM laps
+           WHERE season = '2026' AND round = '1' AND "driverId" = '{DEFAULT_DRIVER}')
+SELECT (CASE WHEN regexp_full_match(trim("lapNumber", ' '), '[+-]?[0-9]+')
+             THEN TRY_CAST(trim("lapNumber", ' ') AS INTEGER) END) AS lap_number,
+       position, "lapTime" AS lap_time, load_id
+FROM laps, p
+WHERE laps.series = p.series AND season = '2026' AND round = '1' AND "driverId" = '{DEFAULT_DRIVER}'
+ORDER BY lap_number NULLS LAST
+"""

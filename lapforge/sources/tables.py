@@ -84,3 +84,13 @@ class TableStore:
     def register(self, layer: str, name: str, view: str | None = None) -> None:
         """Expose the current version as a temporary view for SQL."""
         self.read(layer, name).createOrReplaceTempView(view or name)
+
+
+def create_table_if_absent(store: TableStore, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """Register ``df`` as temporary view ``name`` and copy it into table
+    ``name`` only when no version of that table exists; an existing table is
+    never overwritten. Returns the table's contents after the call."""
+    df.createOrReplaceTempView(name)
+    if not store.exists(layer, name):
+        store.write(df, layer, name)
+    return store.read(layer, name)
