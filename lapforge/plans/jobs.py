@@ -15,6 +15,7 @@ from lapforge.plans import gold, planning, reports, silver, warehouse
 from lapforge.plans import landing as landing_plan
 from lapforge.plans import payloads as payload_plan
 from lapforge.session import run_dir
+from lapforge.streaming import jobs as streams
 from lapforge.sources import landing as landing_src
 from lapforge.sources.landing import append_load, read_landing, read_table, table_path
 from lapforge.sources import tables as tables_src
@@ -462,3 +463,49 @@ BRONZE_TABLES = (
     "circuits", "races", "results", "laps", "pitstops", "qualifying", "sprint",
     "driverstandings", "constructorstandings", "drivers",
 )
+
+
+# ---------------------------------------------------------------------------
+# streams (run to completion over what has arrived, then stopped)
+
+
+def _await(queries) -> None:
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
+
+
+def stream_land_results(spark: SparkSession, base: str) -> DataFrame:
+    """Land result responses from the payload stream. The stream is run over
+    what has arrived, then started again from its checkpoint, as after a
+    restart; the second run commits nothing twice."""
+    d = run_dir(spark, "stream_land_results")
+    landing_path, quarantine_path, ckpt = f"{d}/landing/results", f"{d}/quarantine/results", f"{d}/_checkpoints"
+    for _ in range(2):
+        src = streams.payload_stream(spark, table_path(base, "payloads"))
+        _await(streams.land_results_stream(src, landing_path, quarantine_path, ckpt))
+    return streams.read_stream_landing(spark, landing_path)
+
+
+def stream_standings_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Current driver standings per key from the payload stream."""
+    d = run_dir(spark, "stream_standings_upsert")
+    store = TableStore(spark, d)
+    for _ in range(2):
+        src = streams.payload_stream(spark, table_path(base, "payloads"))
+        _await(streams.standings_upsert_stream(src, store, f"{d}/_checkpoints/standings"))
+    if not store.exists("silver", "driver_standings_current"):
+        return spark.createDataFrame([], "series string, season string, round string, driver_id string, "
+                                         "position string, points string, wins string, constructor_id string, "
+                                         "response_id bigint")
+    return store.read("silver", "driver_standings_current").select(
+        "series", "season", "round", "driver_id", "position", "points", "wins", "constructor_id", "response_id"
+    )
+
+
+def stream_fetch_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly fetcher health per endpoint over the payload stream."""
+    d = run_dir(spark, "stream_fetch_monitor")
+    for _ in range(2):
+        src = streams.payload_stream(spark, table_path(base, "payloads"))
+        _await(streams.fetch_monitor_stream(src, f"{d}/partials", f"{d}/_checkpoints/monitor"))
+    return streams.fetch_monitor_report(spark, f"{d}/partials")
