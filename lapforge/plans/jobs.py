@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.plans import gold, planning, reports, silver, warehouse
+from lapforge.plans import gold, planning, prediction, reports, silver, warehouse
 from lapforge.plans import landing as landing_plan
 from lapforge.plans import payloads as payload_plan
 from lapforge.session import run_dir
@@ -509,3 +509,10 @@ def stream_fetch_monitor(spark: SparkSession, base: str) -> DataFrame:
         src = streams.payload_stream(spark, table_path(base, "payloads"))
         _await(streams.fetch_monitor_stream(src, f"{d}/partials", f"{d}/_checkpoints/monitor"))
     return streams.fetch_monitor_report(spark, f"{d}/partials")
+
+
+def podium_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Train on seasons up to 2024 and score 2025 and 2026; the model is kept
+    with its training seasons."""
+    d = run_dir(spark, "podium_prediction")
+    return prediction.podium_prediction(spark, landing(spark, base, "results"), landing(spark, base, "qualifying"), d)
