@@ -28,7 +28,7 @@ from lapforge.functions import sqltext
 from lapforge.functions.casts import text_int, text_number
 from lapforge.functions.text import DNF_STATUSES, strip_blanks
 from lapforge.functions.timing import lap_ms
-from lapforge.operators.dedupe import latest_load_rows
+from lapforge.operators.dedupe import latest_load_rows, newest_smallest
 
 RACE = ["series", "season", "round"]
 
@@ -115,6 +115,19 @@ def counted_laps(laps: DataFrame) -> DataFrame:
     )
 
 
+def counted_lap_times(laps: DataFrame) -> DataFrame:
+    """Like :func:`counted_laps` but only the lap time in ms, picked with a
+    hash aggregation (no strings carried)."""
+    r = with_race(laps).select(
+        *RACE,
+        F.col("driverId").alias("driver_id"),
+        text_int("lapNumber").alias("lap_number"),
+        F.col("load_id"),
+        lap_ms("lapTime").alias("ms"),
+    )
+    return newest_smallest(r, RACE + ["driver_id", "lap_number"], "load_id", "ms", "ms").where(F.col("ms").isNotNull())
+
+
 # ---------------------------------------------------------------------------
 # results reports
 
@@ -249,8 +262,9 @@ def counted_qualifying(qualifying: DataFrame) -> DataFrame:
     q = with_race(qualifying).select(
         *RACE, F.col("driverId").alias("driver_id"), "load_id", text_int("position").alias("position")
     )
-    best = F.min(F.struct((-F.col("load_id")).alias("k1"), F.col("position").isNull().alias("k2"), F.col("position")))
-    return q.groupBy(*RACE, "driver_id").agg(best.alias("b")).select(*RACE, "driver_id", "b.position")
+    return newest_smallest(q, RACE + ["driver_id"], "load_id", "position", "position").withColumn(
+        "position", F.col("position").cast("int")
+    )
 
 
 def qualifying_conversion(qualifying: DataFrame, results: DataFrame) -> DataFrame:
@@ -280,7 +294,7 @@ def qualifying_conversion(qualifying: DataFrame, results: DataFrame) -> DataFram
 
 def driver_race_pace(laps: DataFrame) -> DataFrame:
     """Per driver and race: timed laps, best, mean and median lap time."""
-    c = counted_laps(laps)
+    c = counted_lap_times(laps)
     return c.groupBy(*RACE, "driver_id").agg(
         F.count(F.lit(1)).alias("laps_timed"),
         F.min("ms").alias("best_lap_ms"),
@@ -342,12 +356,8 @@ def lap_position_changes(laps: DataFrame) -> DataFrame:
         "load_id",
         text_int("position").alias("position"),
     )
-    best = F.min(F.struct((-F.col("load_id")).alias("k1"), F.col("position").isNull().alias("k2"), F.col("position")))
-    c = (
-        r.groupBy(*RACE, "driver_id", "lap_number")
-        .agg(best.alias("b"))
-        .select(*RACE, "driver_id", "lap_number", "b.position")
-        .where(F.col("position").isNotNull() & F.col("lap_number").isNotNull())
+    c = newest_smallest(r, RACE + ["driver_id", "lap_number"], "load_id", "position", "position").where(
+        F.col("position").isNotNull() & F.col("lap_number").isNotNull()
     )
     w = Window.partitionBy(*RACE, "driver_id").orderBy("lap_number")
     d = c.withColumn("prev", F.lag("position").over(w))
@@ -371,7 +381,7 @@ def stint_summary(laps: DataFrame, pitstops: DataFrame) -> DataFrame:
     running count of stops seen so far (a stop at lap s sorts after lap s)
     numbers each lap's stint: stint = 1 + number of stop laps before it.
     """
-    c = counted_laps(laps).where(F.col("lap_number").isNotNull())
+    c = counted_lap_times(laps).where(F.col("lap_number").isNotNull())
     stops = (
         with_race(pitstops)
         .select(*RACE, F.col("driverId").alias("driver_id"), text_int("lap").alias("lap_number"))
@@ -406,12 +416,13 @@ def pit_stop_summary(pitstops: DataFrame) -> DataFrame:
             F.col("driverId").alias("driver_id"),
             text_int("stop").alias("stop"),
             "load_id",
-            (lap_ms("duration").cast("double") / 1000.0).alias("secs"),
+            lap_ms("duration").alias("ms"),
         )
         .where(F.col("stop").isNotNull())
     )
-    best = F.min(F.struct((-F.col("load_id")).alias("k1"), F.col("secs").isNull().alias("k2"), F.col("secs")))
-    c = p.groupBy(*RACE, "driver_id", "stop").agg(best.alias("b")).select(*RACE, "driver_id", "stop", "b.secs")
+    c = newest_smallest(p, RACE + ["driver_id", "stop"], "load_id", "ms", "ms").withColumn(
+        "secs", F.col("ms").cast("double") / 1000.0
+    )
     return c.groupBy(*RACE, "driver_id").agg(
         F.count(F.lit(1)).alias("stops"),
         F.sum("secs").alias("total_s"),
