@@ -64,12 +64,13 @@ def contract_violations(payloads: DataFrame) -> DataFrame:
     rules.append(
         F.when(valid & _is_string(url) & ~is_http_url(F.try_variant_get(url, "$", "string")), F.lit("url_invalid"))
     )
-    # keys of MRData whose name ends in 'Table', and whether the value is an object
-    members = F.from_json(F.to_json(mr), "map<string,string>")
-    tables = F.filter(F.map_keys(members), lambda k: k.endswith("Table"))
+    # MRData's members ending in 'Table': exactly one, and its value an object.
+    # The variant object is viewed as a map without re-parsing any text.
+    members = F.try_variant_get(mr, "$", "map<string,variant>")
+    tables = F.map_filter(members, lambda k, val: k.endswith("Table"))
+    table_value = F.element_at(F.map_values(tables), 1)
     one_table = F.coalesce(
-        (F.size(tables) == 1)
-        & F.schema_of_variant(F.try_parse_json(F.element_at(members, F.element_at(tables, 1)))).startswith("OBJECT"),
+        (F.size(tables) == 1) & F.try_variant_get(table_value, "$", "map<string,variant>").isNotNull(),
         F.lit(False),
     )
     rules.append(F.when(valid & ~one_table, F.lit("table_missing")))
