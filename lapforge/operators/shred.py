@@ -24,6 +24,11 @@ Value paths:
   columns and NULL for other types.
 * an empty path gives a constant column that always takes the default.
 
+Numbers: the binary variant form normalises numbers (68.0 becomes 68). A
+column with ``raw_number`` set recovers a number's text from one extra
+``from_json`` pass over the document, which keeps plain decimal forms such as
+68.0 or 12.5 as written; exponent forms come back in plain decimal form.
+
 Missing values: ``absent`` (text written when the key does not exist) lets the
 same operator produce the feed's flat tables, which write ``'N/A'`` for an
 absent key and keep an explicit JSON null as NULL. ``default`` replaces both a
@@ -301,9 +306,9 @@ def _finish(f: Field, value: Column | None, absent: Column, is_null: Column, raw
         if f.dtype != "String" and f.path and "[*]" in f.path:
             text = F.lit(None).cast("string")
         else:
-            text = variant_text(value)
+            text = F.when(~is_null, variant_text(value))
             if raw_text is not None:
-                text = F.coalesce(raw_text, text)
+                text = F.when(~is_null, F.coalesce(raw_text, text))
     missing = absent | is_null
     if f.default is not None:
         pre = F.when(missing, F.lit(f.default)).otherwise(text)
