@@ -83,17 +83,20 @@ def scd2_advance(
     cols = [key] + tracked
     open_rows = history.where(F.col("valid_to").isNull())
     closed_rows = history.where(F.col("valid_to").isNotNull())
-    o = open_rows.select(*[F.col(c).alias(f"__o_{c}") for c in cols], "valid_from", "scd_id")
-    cur = current.select(*cols)
-    j = cur.join(o, cur[key] == o[f"__o_{key}"], "full_outer")
+    o = open_rows.select(
+        *[F.col(c).alias(f"__o_{c}") for c in cols], "valid_from", "scd_id", F.lit(True).alias("__has_open")
+    )
+    cur = current.select(*cols, F.lit(True).alias("__has_cur"))
+    # keys compare NULL-safely: a missing key is tracked as one entity
+    j = cur.join(o, cur[key].eqNullSafe(o[f"__o_{key}"]), "full_outer")
     same = None
     for c in tracked:
         e = F.col(c).eqNullSafe(F.col(f"__o_{c}"))
         same = e if same is None else same & e
     if same is None:
         same = F.lit(True)
-    has_cur = F.col(key).isNotNull()
-    has_open = F.col(f"__o_{key}").isNotNull()
+    has_cur = F.coalesce(F.col("__has_cur"), F.lit(False))
+    has_open = F.coalesce(F.col("__has_open"), F.lit(False))
     changed = has_cur & has_open & ~same
     as_of = as_of.cast("bigint")
 
