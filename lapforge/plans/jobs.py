@@ -134,6 +134,14 @@ def driver_career_summary(spark: SparkSession, base: str) -> DataFrame:
     return reports.driver_career_summary(landing(spark, base, "results"))
 
 
+def sprint_points_table(spark: SparkSession, base: str) -> DataFrame:
+    return reports.sprint_points_table(landing(spark, base, "sprint"))
+
+
+def constructor_reliability(spark: SparkSession, base: str) -> DataFrame:
+    return reports.constructor_reliability(landing(spark, base, "results"))
+
+
 def grid_vs_finish_by_circuit(spark: SparkSession, base: str) -> DataFrame:
     return reports.grid_vs_finish_by_circuit(landing(spark, base, "results"))
 

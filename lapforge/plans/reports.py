@@ -147,7 +147,7 @@ def season_points_table(results: DataFrame) -> DataFrame:
         F.count(F.when(F.col("position") == 1, 1)).alias("wins"),
         F.count(F.when(F.col("position").between(1, 3), 1)).alias("podiums"),
     )
-    w = Window.partitionBy("series", "season").orderBy(F.desc("points"), F.desc("wins"), F.asc("driver_id"))
+    w = Window.partitionBy("series", "season").orderBy(F.desc("points"), F.desc("wins"), F.asc_nulls_last("driver_id"))
     return t.withColumn("rank", F.row_number().over(w)).select(
         "series", "season", "driver_id", "races", "points", "wins", "podiums", "rank"
     )
@@ -169,7 +169,7 @@ def constructor_season_points(results: DataFrame) -> DataFrame:
 def driver_career_summary(results: DataFrame, statuses=DNF_STATUSES) -> DataFrame:
     """Career totals per driver over all championships."""
     c = counted_results(results)
-    dnf = F.col("position").isNull() | F.coalesce(F.lower(strip_blanks("status")).isin(list(statuses)), F.lit(False))
+    dnf = _retired(statuses)
     return c.groupBy("driver_id").agg(
         F.countDistinct("series").alias("championships"),
         F.countDistinct("series", "season").alias("seasons"),
@@ -181,6 +181,44 @@ def driver_career_summary(results: DataFrame, statuses=DNF_STATUSES) -> DataFram
     )
 
 
+def _retired(statuses=DNF_STATUSES) -> Column:
+    """A counted result is a retirement when it has no finishing position or
+    its status is one of the listed retirement statuses."""
+    return F.col("position").isNull() | F.coalesce(F.lower(strip_blanks("status")).isin(list(statuses)), F.lit(False))
+
+
+def sprint_points_table(sprint: DataFrame) -> DataFrame:
+    """Sprint championship table per series and season: the counted sprint
+    result per driver and round (same rule as race results), then points,
+    wins, podiums and rank."""
+    c = counted_results(sprint)
+    t = c.groupBy("series", "season", "driver_id").agg(
+        F.count(F.lit(1)).alias("sprints"),
+        F.sum("points").alias("points"),
+        F.count(F.when(F.col("position") == 1, 1)).alias("wins"),
+        F.count(F.when(F.col("position").between(1, 3), 1)).alias("podiums"),
+    )
+    w = Window.partitionBy("series", "season").orderBy(F.desc("points"), F.desc("wins"), F.asc_nulls_last("driver_id"))
+    return t.withColumn("rank", F.row_number().over(w)).select(
+        "series", "season", "driver_id", "sprints", "points", "wins", "podiums", "rank"
+    )
+
+
+def constructor_reliability(results: DataFrame, statuses=DNF_STATUSES) -> DataFrame:
+    """Per constructor and season: cars started, cars classified, retirements
+    and the retirement rate, from counted results."""
+    c = counted_results(results).where(F.col("constructor_id").isNotNull() & (F.col("constructor_id") != "N/A"))
+    return (
+        c.groupBy("series", "season", "constructor_id")
+        .agg(
+            F.count(F.lit(1)).alias("starts"),
+            F.count("position").alias("classified"),
+            F.count(F.when(_retired(statuses), 1)).alias("retirements"),
+        )
+        .withColumn("retirement_rate", F.col("retirements") / F.col("starts"))
+    )
+
+
 def grid_vs_finish_by_circuit(results: DataFrame) -> DataFrame:
     """Per circuit: mean places gained from grid to finish and the share of
     entries that gained places (pit-lane starts, grid 0, excluded)."""
@@ -504,12 +542,15 @@ def approx_lap_time_quantiles(laps: DataFrame, accuracy: int = 10000) -> DataFra
 
 _S = sqltext
 
-_COUNTED_RESULTS_CTE = f"""
+
+def _counted_results_cte(table: str) -> str:
+    """CTE ``cr``: the counted result row per race and driver of ``table``."""
+    return f"""
 r0 AS (
   SELECT series, {_S.tint('season')} AS season, {_S.tint('round')} AS round, "driverId" AS driver_id, load_id,
          COALESCE({_S.tnum('points')}, 0.0) AS points, position AS position_text, {_S.tint('position')} AS position,
          {_S.tint('grid')} AS grid, "constructorId" AS constructor_id, status, "circuitId" AS circuit_id
-  FROM results
+  FROM {table}
   WHERE {_S.tint('season')} IS NOT NULL AND {_S.tint('round')} IS NOT NULL
 ),
 cr AS (
@@ -522,6 +563,10 @@ cr AS (
     FROM r0) WHERE rn = 1
 )"""
 
+
+_COUNTED_RESULTS_CTE = _counted_results_cte("results")
+
+
 _COUNTED_LAPS_CTE = f"""
 l0 AS (
   SELECT series, {_S.tint('season')} AS season, {_S.tint('round')} AS round, "driverId" AS driver_id,
@@ -552,7 +597,7 @@ t AS (
   FROM cr GROUP BY series, season, driver_id
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY series, season
-                ORDER BY points DESC, wins DESC, driver_id ASC) AS INTEGER) AS rank
+                ORDER BY points DESC, wins DESC, driver_id ASC NULLS LAST) AS INTEGER) AS rank
 FROM t
 """
 
@@ -568,6 +613,28 @@ SELECT *, CAST(row_number() OVER (PARTITION BY series, season
 FROM t
 """
 
+SPRINT_POINTS_TABLE_SQL = f"""
+WITH {_counted_results_cte("sprint")},
+t AS (
+  SELECT series, season, driver_id, count(*) AS sprints, sum(points) AS points,
+         count(*) FILTER (WHERE position = 1) AS wins, count(*) FILTER (WHERE position BETWEEN 1 AND 3) AS podiums
+  FROM cr GROUP BY series, season, driver_id
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY series, season
+                ORDER BY points DESC, wins DESC, driver_id ASC NULLS LAST) AS INTEGER) AS rank
+FROM t
+"""
+
+CONSTRUCTOR_RELIABILITY_SQL = f"""
+WITH {_COUNTED_RESULTS_CTE}
+SELECT series, season, constructor_id, count(*) AS starts, count(position) AS classified,
+       count(*) FILTER (WHERE position IS NULL
+             OR lower({_S.strip('status')}) IN ('dnf', 'dsq', 'did not finish', 'disqualified')) AS retirements,
+       retirements / starts AS retirement_rate
+FROM cr WHERE constructor_id IS NOT NULL AND constructor_id <> 'N/A'
+GROUP BY series, season, constructor_id
+"""
+
 DRIVER_CAREER_SUMMARY_SQL = f"""
 WITH {_COUNTED_RESULTS_CTE}
 SELECT driver_id, count(DISTINCT series) AS championships, count(DISTINCT (series, season)) AS seasons,

@@ -14,6 +14,8 @@ CASES = {
     "season_points_table": (jobs.season_points_table, reports.SEASON_POINTS_TABLE_SQL),
     "constructor_season_points": (jobs.constructor_season_points, reports.CONSTRUCTOR_SEASON_POINTS_SQL),
     "driver_career_summary": (jobs.driver_career_summary, reports.DRIVER_CAREER_SUMMARY_SQL),
+    "sprint_points_table": (jobs.sprint_points_table, reports.SPRINT_POINTS_TABLE_SQL),
+    "constructor_reliability": (jobs.constructor_reliability, reports.CONSTRUCTOR_RELIABILITY_SQL),
     "grid_vs_finish_by_circuit": (jobs.grid_vs_finish_by_circuit, reports.GRID_VS_FINISH_BY_CIRCUIT_SQL),
     "standings_reconciliation": (jobs.standings_reconciliation, reports.STANDINGS_RECONCILIATION_SQL),
     "teammate_head_to_head": (jobs.teammate_head_to_head, reports.TEAMMATE_HEAD_TO_HEAD_SQL),
