@@ -8,6 +8,15 @@ expanded in parallel; the loop on the driver only runs once per nesting level
 and stops when no level is left. Each level is persisted so the next step does
 not recompute the levels above it.
 
+Documents are first reduced by their type signature (``schema_of_variant``):
+two documents with the same signature have the same paths with the same
+kinds, unless the signature merged differing kinds into ``VARIANT`` (a list
+holding a number and a string, say). So the walk reads one document per
+group and signature plus every document whose signature contains
+``VARIANT``; for a feed whose documents share a handful of shapes it walks a
+handful of documents, however many were loaded. The reduction is a grouped
+aggregation, combined on each partition before the shuffle.
+
 Per group (for example a load), a path's type is the sorted, '|'-joined set of
 kinds seen, nulls ignored; 'null' when only nulls were seen. Comparing two
 groups gives 'added', 'removed' and 'retyped' paths, or one 'no_change' row.
@@ -46,9 +55,13 @@ def field_kinds(
 ) -> DataFrame:
     """(group columns..., path, type) for every field path in the documents."""
     group_cols = list(group_cols)
-    frontier = docs.select(*group_cols, F.lit("").alias("__path"), F.col(variant_col).alias("__v")).where(
-        F.col("__v").isNotNull()
-    )
+    typed = docs.select(
+        *group_cols, F.col(variant_col).alias("__v"), F.schema_of_variant(F.col(variant_col)).alias("__sig")
+    ).where(F.col("__v").isNotNull())
+    lossy = F.col("__sig").contains("VARIANT")
+    shapes = typed.where(~lossy).groupBy(*group_cols, "__sig").agg(F.any_value("__v").alias("__v"))
+    walked = shapes.select(*group_cols, "__v").unionByName(typed.where(lossy).select(*group_cols, "__v"))
+    frontier = walked.select(*group_cols, F.lit("").alias("__path"), "__v")
     levels: list[DataFrame] = []
     cached: list[DataFrame] = []
     for _ in range(max_depth):

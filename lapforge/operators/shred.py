@@ -44,7 +44,7 @@ from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -247,79 +247,96 @@ def _resolve(f: Field, levels: list[_Level]) -> tuple[int, list[str | int]] | No
 
 # ---------------------------------------------------------------------------
 # Value expressions
+#
+# Expressions are written as Spark SQL text and handed to ``selectExpr``: a
+# spec of a few dozen columns then costs one parse per projection instead of
+# thousands of client-side Column calls, and the plan is the same.
 
 
-def variant_text(v: Column) -> Column:
+def _lit(s: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _q(name: str) -> str:
+    """A quoted column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _ddl(dtype: str) -> str:
+    return spark_type(dtype).simpleString()
+
+
+def variant_text(v: str) -> str:
     """Text of a variant value: strings as they are, anything else as JSON."""
-    return F.coalesce(F.try_variant_get(v, "$", "string"), F.to_json(v))
+    return f"coalesce(try_variant_get({v}, '$', 'string'), to_json({v}))"
 
 
-def _raw_value(v: Column, steps: list[str | int]) -> tuple[Column, Column, Column]:
-    """(value variant, is_absent, is_null) for steps below variant ``v``.
-    A ``[*]`` step returns the list itself."""
+def _raw_value(v: str, steps: list[str | int]) -> str:
+    """The variant at ``steps`` below variant ``v`` (SQL NULL when absent).
+    A ``[*]`` step returns the list itself, or NULL when it is not a list."""
     if "*" in steps:
-        steps = steps[: steps.index("*")]
-        x = F.try_variant_get(v, _json_path(steps), "variant")
-        is_list = F.try_variant_get(x, "$", "array<variant>").isNotNull()
-        x = F.when(is_list, x)
-    else:
-        x = F.try_variant_get(v, _json_path(steps), "variant")
-    return x, x.isNull(), F.coalesce(F.is_variant_null(x), F.lit(False))
+        x = f"try_variant_get({v}, {_lit(_json_path(steps[: steps.index('*')]))}, 'variant')"
+        return f"CASE WHEN try_variant_get({x}, '$', 'array<variant>') IS NOT NULL THEN {x} END"
+    return f"try_variant_get({v}, {_lit(_json_path(steps))}, 'variant')"
 
 
-def _typed(text: Column, f: Field) -> Column:
+def _typed(text: str, f: Field) -> str:
     """Cast text to the column type; NULL when it does not parse."""
     dtype = f.dtype
     if dtype == "String":
         return text
     if dtype in INTEGER_TYPES:
-        t, lo, hi = INTEGER_TYPES[dtype]
-        d = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("decimal(38,0)"))
-        ok = d.between(F.lit(lo).cast("decimal(38,0)"), F.lit(hi).cast("decimal(38,0)"))
-        return F.when(ok, d.try_cast(t))
+        _, lo, hi = INTEGER_TYPES[dtype]
+        d = f"CASE WHEN {text} RLIKE {_lit(INTEGER_PATTERN)} THEN try_cast({text} AS decimal(38,0)) END"
+        ok = f"{d} BETWEEN CAST('{lo}' AS decimal(38,0)) AND CAST('{hi}' AS decimal(38,0))"
+        return f"CASE WHEN {ok} THEN try_cast({d} AS {_ddl(dtype)}) END"
     if dtype in ("Float32", "Float64"):
-        return F.when(text.rlike(NUMERIC_PATTERN), text.try_cast(spark_type(dtype)))
+        return f"CASE WHEN {text} RLIKE {_lit(NUMERIC_PATTERN)} THEN try_cast({text} AS {_ddl(dtype)}) END"
     if dtype == "Boolean":
-        low = F.lower(text)
-        return F.when(low.isin(*TRUE_WORDS), F.lit(True)).when(low.isin(*FALSE_WORDS), F.lit(False))
+        true_words = ", ".join(_lit(w) for w in TRUE_WORDS)
+        false_words = ", ".join(_lit(w) for w in FALSE_WORDS)
+        return (
+            f"CASE WHEN lower({text}) IN ({true_words}) THEN true "
+            f"WHEN lower({text}) IN ({false_words}) THEN false END"
+        )
     if dtype == "Date":
-        parsed = F.try_to_date(text, f.date_format)
+        parsed = f"try_to_date({text}, {_lit(f.date_format)})"
         if f.date_format == "yyyy-MM-dd":
-            return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), parsed)
+            return f"CASE WHEN {text} RLIKE {_lit(r'^[0-9]{4}-[0-9]{2}-[0-9]{2}$')} THEN {parsed} END"
         return parsed
     if dtype == "Datetime":
-        has_zone = text.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
-        instant = text.try_cast("timestamp")
-        as_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.try_cast("timestamp_ntz"))
-        return F.when(has_zone, as_utc).otherwise(text.try_cast("timestamp_ntz"))
+        has_zone = f"{text} RLIKE {_lit(r'(Z|[+-][0-9]{2}:?[0-9]{2})$')}"
+        as_utc = f"convert_timezone(current_timezone(), 'UTC', try_cast(try_cast({text} AS timestamp) AS timestamp_ntz))"
+        return f"CASE WHEN {has_zone} THEN {as_utc} ELSE try_cast({text} AS timestamp_ntz) END"
     raise SpecError(f"unknown type {dtype!r}")
 
 
-def _finish(f: Field, value: Column | None, absent: Column, is_null: Column, raw_text: Column | None) -> Column:
-    """Apply missing-value rules, defaults and the cast for one column."""
-    target = spark_type(f.dtype)
+def _finish(f: Field, value: str | None, raw_text: str | None) -> str:
+    """Apply missing-value rules, defaults and the cast for one column whose
+    variant value is in column ``value`` (None: always missing)."""
+    null_text = "CAST(NULL AS STRING)"
     if value is None:
-        text = F.lit(None).cast("string")
-        absent = F.lit(True)
-        is_null = F.lit(False)
+        text, absent, is_null = null_text, "true", "false"
     else:
+        absent = f"({value} IS NULL)"
+        is_null = f"coalesce(is_variant_null({value}), false)"
         if f.dtype != "String" and f.path and "[*]" in f.path:
-            text = F.lit(None).cast("string")
+            text = null_text
         else:
-            text = F.when(~is_null, variant_text(value))
-            if raw_text is not None:
-                text = F.when(~is_null, F.coalesce(raw_text, text))
-    missing = absent | is_null
+            shown = variant_text(value) if raw_text is None else f"coalesce({raw_text}, {variant_text(value)})"
+            text = f"CASE WHEN NOT {is_null} THEN {shown} END"
+    target = _ddl(f.dtype)
     if f.default is not None:
-        pre = F.when(missing, F.lit(f.default)).otherwise(text)
+        pre = f"CASE WHEN {absent} OR {is_null} THEN {_lit(f.default)} ELSE {text} END"
         out = _typed(pre, f)
         if not f.nullable:
-            out = F.coalesce(out, _typed(F.lit(f.default), f))
-        return out.cast(target)
+            out = f"coalesce({out}, {_typed(_lit(f.default), f)})"
+        return f"CAST({out} AS {target})"
     out = _typed(text, f)
     if f.absent is not None:
-        out = F.when(absent, _typed(F.lit(f.absent), f)).otherwise(out)
-    return out.cast(target)
+        out = f"CASE WHEN {absent} THEN {_typed(_lit(f.absent), f)} ELSE {out} END"
+    return f"CAST({out} AS {target})"
 
 
 # ---------------------------------------------------------------------------
@@ -352,9 +369,9 @@ def _raw_schema(levels: list[_Level], leaves: list[list[str]]) -> T.DataType:
     return t
 
 
-def _navigate(c: Column, steps: list[str | int]) -> Column:
+def _navigate(c: str, steps: list[str | int]) -> str:
     for s in steps:
-        c = F.try_element_at(c, F.lit(s + 1)) if isinstance(s, int) else c.getField(s)
+        c = f"try_element_at({c}, {s + 1})" if isinstance(s, int) else f"{c}.{_q(s)}"
     return c
 
 
@@ -377,12 +394,12 @@ def shred(
     have a repeated key give no rows. A shred with no matches still has the
     full, typed schema.
     """
-    keep = list(keep)
+    keep = [_q(k) for k in keep]
     levels = _levels(spec.row_path)
     last = len(levels) - 1
     resolved = {f.name: _resolve(f, levels) for f in spec.fields}
 
-    doc = F.col(parsed) if parsed else F.try_parse_json(F.col(column))
+    doc = _q(parsed) if parsed else f"try_parse_json({_q(column)})"
     raw_fields = [
         f.name
         for f in spec.fields
@@ -392,65 +409,53 @@ def shred(
         and resolved[f.name][1]
         and all(isinstance(x, str) and x != "*" for x in resolved[f.name][1])
     ]
-    raw_exprs = []
     if raw_fields and not parsed and not any(lv.single for lv in levels):
         sch = _raw_schema(levels, [resolved[n][1] for n in raw_fields])
-        raw_exprs.append(F.from_json(F.col(column), sch).alias("__raw"))
+        cur = df.select(*[F.expr(k) for k in keep], F.expr(doc).alias("__el"), F.from_json(F.col(column), sch).alias("__raw"))
+        raws = ["__raw"]
     else:
-        raw_fields = []
-    keep_cols = [F.col(k) for k in keep]
-    cur = df.select(*keep_cols, doc.alias("__el"), *raw_exprs).where(F.col("__el").isNotNull())
-    raw_names = ["__raw"] if raw_exprs else []
+        cur = df.selectExpr(*keep, f"{doc} AS __el")
+        raw_fields, raws = [], []
+    cur = cur.where("__el IS NOT NULL")
     carried: list[str] = []
 
     for li, lv in enumerate(levels):
-        el = F.col("__el")
-        exprs = []
-        for f in spec.fields:
-            r = resolved[f.name]
-            if r is None or r[0] != li:
-                continue
-            v, absent, is_null = _raw_value(el, r[1])
-            exprs += [v.alias(f"__v_{f.name}"), absent.alias(f"__a_{f.name}"), is_null.alias(f"__n_{f.name}")]
-        prev = [F.col(c) for c in carried]
-        carried += [f"__pos{li}"] if lv.to_next is not None and positions and not lv.single else []
-        carried += [
-            f"{p}{f.name}"
+        exprs = [
+            f"{_raw_value('__el', resolved[f.name][1])} AS {_q('__v_' + f.name)}"
             for f in spec.fields
             if resolved[f.name] is not None and resolved[f.name][0] == li
-            for p in ("__v_", "__a_", "__n_")
         ]
-        raws = [F.col(c) for c in raw_names]
+        prev = [_q(c) for c in carried]
+        carried += [
+            "__v_" + f.name for f in spec.fields if resolved[f.name] is not None and resolved[f.name][0] == li
+        ]
         if lv.to_next is None:
-            cur = cur.select(*keep_cols, *prev, *exprs, *raws)
+            cur = cur.selectExpr(*keep, *prev, *exprs, *raws)
             break
+        path = _lit(_json_path(lv.to_next))
         if lv.single:
-            one = F.try_variant_get(el, _json_path(lv.to_next), "variant")
-            nxt = F.when(one.isNotNull(), F.array(one))
-        else:
-            nxt = F.try_variant_get(el, _json_path(lv.to_next), "array<variant>")
-        cur = cur.select(*keep_cols, *prev, *exprs, *raws, F.posexplode(nxt).alias("__pos", "__el"))
-        if positions and not lv.single:
-            cur = cur.withColumn(f"__pos{li}", F.col("__pos"))
-        if raw_names:
-            # follow the raw text structure down to the exploded element
-            nav = [F.try_element_at(_navigate(F.col(c), lv.to_next), F.col("__pos") + 1).alias(c) for c in raw_names]
-            cur = cur.select(*keep_cols, *[F.col(c) for c in carried], F.col("__el"), *nav)
+            one = f"try_variant_get(__el, {path}, 'variant')"
+            nxt = f"CASE WHEN {one} IS NOT NULL THEN array({one}) END"
         else:
-            cur = cur.drop("__pos")
+            nxt = f"try_variant_get(__el, {path}, 'array<variant>')"
+        cur = cur.selectExpr(*keep, *prev, *exprs, *raws, f"posexplode({nxt}) AS (__pos, __el)")
+        # follow the raw text structure down to the exploded element
+        nav = [f"try_element_at({_navigate(c, lv.to_next)}, __pos + 1) AS {c}" for c in raws]
+        pos = [f"__pos AS __pos{li}"] if positions and not lv.single else []
+        cur = cur.selectExpr(*keep, *[_q(c) for c in carried], *pos, "__el", *nav)
+        if pos:
+            carried.append(f"__pos{li}")
 
     out = []
     for f in spec.fields:
         r = resolved[f.name]
-        if r is None:
-            out.append(_finish(f, None, F.lit(True), F.lit(False), None).alias(f.name))
-            continue
-        raw = _navigate(F.col("__raw"), r[1]) if f.name in raw_fields else None
-        out.append(_finish(f, F.col(f"__v_{f.name}"), F.col(f"__a_{f.name}"), F.col(f"__n_{f.name}"), raw).alias(f.name))
+        value = None if r is None else _q("__v_" + f.name)
+        raw = _navigate("__raw", r[1]) if f.name in raw_fields else None
+        out.append(f"{_finish(f, value, raw)} AS {_q(f.name)}")
     if positions:
-        pos_cols = sorted(c for c in cur.columns if c.startswith("__pos") and c != "__pos")
-        out.append(F.array(*[F.col(c) for c in pos_cols]).alias(positions))
-    return cur.select(*out, *keep_cols)
+        pos_cols = sorted(c for c in carried if c.startswith("__pos"))
+        out.append(f"array({', '.join(pos_cols)}) AS {_q(positions)}")
+    return cur.selectExpr(*out, *keep)
 
 
 def empty_like(spark, spec: ShredSpec, extra: T.StructType | None = None) -> DataFrame:

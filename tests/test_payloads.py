@@ -82,3 +82,12 @@ def test_drift_added_removed_retyped_and_no_change(spark):
     ]
     same = compare_kinds(kinds.where("g = 1"), kinds.where("g = 1")).collect()
     assert [(r.path, r.change) for r in same] == [(None, "no_change")]
+
+
+def test_kinds_of_documents_sharing_a_merged_signature_are_all_seen(spark):
+    # the first two documents share the signature OBJECT<a: ARRAY<VARIANT>>
+    # but hold different kinds; repeats of one shape count once
+    bodies = ['{"a": [1, "x"]}', '{"a": [1, true]}', '{"a": [1, true]}', '{"b": {"c": null}}', '{"b": {"c": 2}}']
+    docs = spark.createDataFrame([(1, b) for b in bodies], "g int, body string").selectExpr("g", "parse_json(body) AS v")
+    kinds = {(r.path, r.type) for r in field_kinds(spark, docs, "v", ["g"]).collect()}
+    assert kinds == {("a", "array"), ("a[*]", "boolean|number|string"), ("b", "object"), ("b.c", "number")}
