@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lapforge.plans import landing as landing_plan
 from lapforge.plans import payloads as payload_plan
 from lapforge.plans import planning
+from lapforge.session import run_concurrently
 from lapforge.sources.fetch import RetryPolicy, Transport, fetch_requests
 from lapforge.sources.landing import append_load, read_landing
 from lapforge.sources.ids import next_ids
@@ -70,20 +71,21 @@ def ingest_driver_season(
 
     summary = [stored.groupBy("entity").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("fetch").alias("stage"), "entity", "rows")]
-    # quarantine responses without a usable body
+    # quarantine responses without a usable body, archive raw standings and
+    # land every entity: independent writes, submitted together
     bad = payload_plan.unusable_responses(stored)
-    append_load(bad, f"{root}/quarantine/responses")
+    writes = [lambda: append_load(bad, f"{root}/quarantine/responses")]
     summary.append(bad.groupBy("entity").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("quarantine").alias("stage"), "entity", "rows"))
-    # archive raw standings before flattening
     for entity in ("driverstandings", "constructorstandings"):
         raw = landing_plan.usable_responses(stored, entity).select(
             "response_id", "series", "url", "fetched_at", "body", "load_id")
-        append_load(raw, f"{root}/raw/{entity}")
-    # flatten and land every entity
+        writes.append(lambda raw=raw, entity=entity: append_load(raw, f"{root}/raw/{entity}"))
     for table in LANDING_TABLES:
         rows = landing_plan.flatten(stored, table)
-        append_load(rows, f"{root}/landing/{table}")
+        writes.append(lambda rows=rows, table=table: append_load(rows, f"{root}/landing/{table}"))
+    run_concurrently(writes)
+    for table in LANDING_TABLES:
         landed = read_landing(spark, f"{root}/landing/{table}", landing_plan.landing_schema(table))
         summary.append(landed.where(F.col("load_id") == F.lit(load_id)).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("land").alias("stage"), F.lit(table).alias("entity"), "rows"))
@@ -91,9 +93,12 @@ def ingest_driver_season(
     all_responses = read_landing(spark, responses_path, PAYLOAD_SCHEMA)
     prev = all_responses.where(F.col("load_id") < F.lit(load_id)).agg(F.max("load_id")).first()[0]
     if prev is not None:
+        reports = []
         for entity in ("driverstandings", "constructorstandings"):
             drift = payload_plan.payload_drift(spark, all_responses, entity, prev, load_id)
-            drift.write.mode("errorifexists").parquet(f"{root}/reports/schema_drift_{entity}/load_id={load_id}")
+            path = f"{root}/reports/schema_drift_{entity}/load_id={load_id}"
+            reports.append(lambda drift=drift, path=path: drift.write.mode("errorifexists").parquet(path))
+        run_concurrently(reports)
     out = summary[0]
     for s in summary[1:]:
         out = out.unionByName(s)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lapforge.plans import gold, planning, prediction, reports, silver, warehouse
 from lapforge.plans import landing as landing_plan
 from lapforge.plans import payloads as payload_plan
-from lapforge.session import run_dir
+from lapforge.session import run_concurrently, run_dir
 from lapforge.streaming import jobs as streams
 from lapforge.sources import landing as landing_src
 from lapforge.sources.landing import append_load, read_landing, read_table, table_path
@@ -210,14 +210,17 @@ def land_table(spark: SparkSession, base: str, table: str, store: TableStore | N
     store = store or job_store(spark, f"land_{table}")
     pl = landing(spark, base, "payloads")
     entity = landing_plan.SOURCE_ENTITY[table]
-    store.write(payload_plan.unusable_responses(pl, entity), "quarantine", f"{table}_responses")
+    bad = payload_plan.unusable_responses(pl, entity)
+    writes = [lambda: store.write(bad, "quarantine", f"{table}_responses")]
     if entity in STANDINGS_ENTITIES:
         raw = landing_plan.usable_responses(pl, entity).select(
             "response_id", "series", "url", "fetched_at", "body", "load_id"
         )
-        append_load(raw, f"{store.root}/raw/{entity}")
+        writes.append(lambda: append_load(raw, f"{store.root}/raw/{entity}"))
     path = f"{store.root}/landing/{table}"
-    append_load(landing_plan.flatten(pl, table), path)
+    rows = landing_plan.flatten(pl, table)
+    writes.append(lambda: append_load(rows, path))
+    run_concurrently(writes)
     if entity in STANDINGS_ENTITIES:
         loads = [r[0] for r in pl.where(F.col("entity") == entity).select("load_id").distinct().orderBy("load_id").collect()]
         if len(loads) >= 2:

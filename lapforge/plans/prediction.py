@@ -141,8 +141,14 @@ def podium_prediction(
     spark: SparkSession, results: DataFrame, qualifying: DataFrame, model_dir: str,
     last_season: int = TRAIN_LAST_SEASON, seasons=SCORED_SEASONS,
 ) -> DataFrame:
-    """Train, store the model with its training seasons, and score."""
-    feats = features(results, qualifying)
+    """Train, store the model with its training seasons, and score.
+
+    The feature table is written once under ``model_dir`` and read back, so
+    the scaler fit, the model fit and the scoring read stored rows instead of
+    recomputing the de-duplication, joins and windows behind them.
+    """
+    features(results, qualifying).write.mode("errorifexists").parquet(f"{model_dir}/features")
+    feats = spark.read.parquet(f"{model_dir}/features")
     model = train(feats, last_season)
     model.save(f"{model_dir}/model")
     trained = [r[0] for r in feats.where(F.col("season") <= last_season).select("season").distinct().orderBy("season").collect()]

@@ -16,6 +16,7 @@ from lapforge.operators import quality
 from lapforge.operators.dedupe import first_per_key
 from lapforge.operators.history import apply_batches, scd2_advance
 from lapforge.plans import gold, silver
+from lapforge.session import run_concurrently
 from lapforge.sources.tables import TableStore
 
 # Landing tables copied whole into bronze on every run.
@@ -45,7 +46,9 @@ Reader = Callable[[str], DataFrame]
 def bronze_refresh(store: TableStore, read_landing: Reader, tables=BRONZE_REFRESHED) -> dict[str, int]:
     """Replace each bronze copy with every row of every load of its landing
     table (repeats kept, ``load_id`` dropped). Returns the written versions."""
-    return {t: store.write(read_landing(t).drop("load_id"), "bronze", t) for t in tables}
+    copies = [read_landing(t).drop("load_id") for t in tables]
+    versions = run_concurrently([lambda t=t, df=df: store.write(df, "bronze", t) for t, df in zip(tables, copies)])
+    return dict(zip(tables, versions))
 
 
 def bronze_incremental(store: TableStore, landing: DataFrame, name: str, keys) -> DataFrame:
@@ -290,17 +293,17 @@ def build_warehouse(spark: SparkSession, store: TableStore, read_landing: Reader
     written: list[tuple[str, str, int]] = []
     for t, v in bronze_refresh(store, read_landing).items():
         written.append(("bronze", t, v))
-    for t, keys in BRONZE_INCREMENTAL.items():
-        bronze_incremental(store, read_landing(t), t, keys)
+    incremental = [(t, keys, read_landing(t)) for t, keys in BRONZE_INCREMENTAL.items()]
+    run_concurrently([lambda t=t, k=k, df=df: bronze_incremental(store, df, t, k) for t, k, df in incremental])
+    for t, _, _ in incremental:
         written.append(("bronze", t, store.latest("bronze", t)))
+    models = []
     for name in SILVER_ORDER:
         src = silver.SOURCES[name]
-        if src in BRONZE_REFRESHED:
-            b = store.read("bronze", src)
-        else:
-            b = read_landing(src).drop("load_id")
-        df = silver.silver_model(name, b)
-        written.append(("silver", name, store.write(df, "silver", name)))
+        b = store.read("bronze", src) if src in BRONZE_REFRESHED else read_landing(src).drop("load_id")
+        models.append((name, silver.silver_model(name, b)))
+    versions = run_concurrently([lambda name=name, df=df: store.write(df, "silver", name) for name, df in models])
+    written += [("silver", name, v) for (name, _), v in zip(models, versions)]
     snap_driver(spark, store, read_landing("drivers"))
     written.append(("silver", "snap_driver", store.latest("silver", "snap_driver")))
     report = gold.driver_season_race_results(

@@ -1,11 +1,17 @@
-"""Session helpers: where shared state (checkpoints, stored tables) lives."""
+"""Session helpers: where shared state (checkpoints, stored tables) lives, and
+concurrent submission of independent jobs."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Session setting naming the root of the table store. When unset, the store
 # lives under the session's shared checkpoint folder.
 STORE_CONF = "lapforge.store.dir"
@@ -36,3 +42,19 @@ def store_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared store."""
     return f"{store_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(actions: Sequence[Callable[[], T]], max_workers: int = 8) -> list[T]:
+    """Run independent Spark actions (writes of different tables, say) from
+    several driver threads at once and return their results in order.
+
+    Spark schedules the jobs of all threads on the cluster together, so many
+    small jobs share the executors instead of queueing one after another. The
+    first failure is raised once every action has finished.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        wait(futures)
+    return [f.result() for f in futures]
