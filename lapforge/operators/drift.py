@@ -5,8 +5,10 @@ joined by '.', list elements written '[*]' - with the JSON kind of its value
 (string, number, boolean, object, array or null). The walk goes one nesting
 level per step with a lateral ``variant_explode``, so all documents are
 expanded in parallel; the loop on the driver only runs once per nesting level
-and stops when no level is left. Each level is persisted so the next step does
-not recompute the levels above it.
+and stops when no level is left. Each level is checkpointed into the shared
+checkpoint folder: the next level starts from stored rows, the final plan
+stays small however deep the documents go, and a lost executor never
+recomputes the levels above.
 
 Documents are first reduced by their type signature (``schema_of_variant``):
 two documents with the same signature have the same paths with the same
@@ -26,10 +28,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapforge.session import shared_dir
+
 DEFAULT_MAX_DEPTH = 64
 
 
@@ -62,8 +65,8 @@ def field_kinds(
     shapes = typed.where(~lossy).groupBy(*group_cols, "__sig").agg(F.any_value("__v").alias("__v"))
     walked = shapes.select(*group_cols, "__v").unionByName(typed.where(lossy).select(*group_cols, "__v"))
     frontier = walked.select(*group_cols, F.lit("").alias("__path"), "__v")
+    shared_dir(spark)
     levels: list[DataFrame] = []
-    cached: list[DataFrame] = []
     for _ in range(max_depth):
         kids = frontier.lateralJoin(spark.tvf.variant_explode(F.col("__v").outer())).select(
             *group_cols,
@@ -73,9 +76,8 @@ def field_kinds(
             .alias("__path"),
             F.col("value").alias("__v"),
         )
-        kids = kids.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(kids)
-        if kids.limit(1).count() == 0:
+        kids = kids.checkpoint(eager=True)
+        if kids.isEmpty():
             break
         levels.append(
             kids.select(*group_cols, F.col("__path").alias("path"), json_kind(F.col("__v")).alias("kind")).distinct()
