@@ -65,33 +65,37 @@ def latest_load_rows(df: DataFrame, keys: Sequence[str], load_col: str = "load_i
 
 # Packing "greatest load, then smallest value" into one exact number lets a
 # plain hash aggregation (max of a DECIMAL) pick rows, instead of a sort-based
-# aggregation over a struct. Values must be whole numbers in
-# [-VALUE_OFFSET, VALUE_OFFSET); loads may be any BIGINT.
-VALUE_SPAN = 10**13
-VALUE_OFFSET = VALUE_SPAN // 2
+# aggregation over a struct. Every BIGINT value packs exactly; loads must be of
+# magnitude below 5 * 10^18 (they are ids handed out one per ingest run).
+VALUE_OFFSET = 2**63
+VALUE_SPAN = 2**64 + 1
 SCORE_TYPE = "decimal(38,0)"
 
 
+def _dec(n: int) -> Column:
+    return F.lit(str(n)).cast(SCORE_TYPE)
+
+
 def newest_smallest_score(load: Column, value: Column) -> Column:
     """load * SPAN + (SPAN - 1 - (value + OFFSET)); a NULL value ranks below
     every value of the same load. The greatest score is the greatest load,
     then the smallest non-NULL value."""
-    span = F.lit(VALUE_SPAN).cast(SCORE_TYPE)
-    v = F.coalesce(value.cast(SCORE_TYPE) + F.lit(VALUE_OFFSET).cast(SCORE_TYPE), span - 1)
+    span = _dec(VALUE_SPAN)
+    v = F.coalesce(value.cast(SCORE_TYPE) + _dec(VALUE_OFFSET), span - 1)
     return load.cast(SCORE_TYPE) * span + (span - 1 - v)
 
 
 def score_value(score: Column) -> Column:
     """The value packed in a score; NULL when the load had no value."""
-    span = F.lit(VALUE_SPAN).cast(SCORE_TYPE)
+    span = _dec(VALUE_SPAN)
     v = span - 1 - F.pmod(score, span)
-    return F.when(v < span - 1, (v - F.lit(VALUE_OFFSET).cast(SCORE_TYPE)).cast("bigint"))
+    return F.when(v < span - 1, (v - _dec(VALUE_OFFSET)).cast("bigint"))
 
 
 def newest_smallest(df: DataFrame, keys: Sequence[str], load: str, value: str, out: str) -> DataFrame:
     """Per key, the smallest non-NULL ``value`` among rows of the key's
     greatest ``load``, as column ``out`` (NULL when those rows have none).
-    ``value`` must be a whole number of magnitude below 5 * 10^12. Computed as one hash
+    ``value`` must be a whole number (any BIGINT). Computed as one hash
     aggregation with partial aggregation before the shuffle."""
     g = df.groupBy(*keys).agg(F.max(newest_smallest_score(F.col(load), F.col(value))).alias("__score"))
     return g.select(*keys, score_value(F.col("__score")).alias(out))
