@@ -8,7 +8,7 @@ list is built and filtered on the cluster, never looped over on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.functions.casts import text_int
@@ -73,34 +73,32 @@ def request_urls(
     seasons = driver_race_seasons(drivers, races, driver_id)
     rounds = driver_race_rounds(drivers, races, driver_id)
     prefix = F.concat(F.lit(base.rstrip("/") + "/"), F.col("series"), F.lit("/"), F.col("season").cast("string"))
-    per_season = [
-        seasons.select(
-            F.concat(prefix, F.lit(f"/{path}.json?limit={limit}")).alias("url"),
-            "series",
-            F.lit(entity).alias("entity"),
-            "season",
-            F.lit(None).cast("int").alias("round"),
-        )
-        for entity, path, limit in SEASON_ENDPOINTS
-    ]
-    per_round = [
-        rounds.select(
-            F.concat(
-                prefix,
-                F.lit("/"),
-                F.col("round").cast("string"),
-                F.lit("/" + path.replace("{driver}", driver_id) + f".json?limit={limit}{extra}"),
-            ).alias("url"),
-            "series",
-            F.lit(entity).alias("entity"),
-            "season",
-            "round",
-        )
-        for entity, path, limit, extra in ROUND_ENDPOINTS
-    ]
-    out = per_season[0]
-    for df in per_season[1:] + per_round:
-        out = out.unionByName(df)
+
+    def endpoints(items) -> Column:
+        # one (entity, URL tail) struct per endpoint, exploded onto every key row
+        return F.explode(F.array(*[F.struct(F.lit(e).alias("entity"), F.lit(t).alias("tail")) for e, t in items]))
+
+    per_season = seasons.select(
+        "series", "season", endpoints((e, f"/{path}.json?limit={limit}") for e, path, limit in SEASON_ENDPOINTS).alias("ep")
+    ).select(
+        F.concat(prefix, F.col("ep.tail")).alias("url"),
+        "series",
+        F.col("ep.entity").alias("entity"),
+        "season",
+        F.lit(None).cast("int").alias("round"),
+    )
+    round_tails = (
+        (e, "/" + path.replace("{driver}", driver_id) + f".json?limit={limit}{extra}")
+        for e, path, limit, extra in ROUND_ENDPOINTS
+    )
+    per_round = rounds.select("series", "season", "round", endpoints(round_tails).alias("ep")).select(
+        F.concat(prefix, F.lit("/"), F.col("round").cast("string"), F.col("ep.tail")).alias("url"),
+        "series",
+        F.col("ep.entity").alias("entity"),
+        "season",
+        "round",
+    )
+    out = per_season.unionByName(per_round)
     return out.dropDuplicates(["url"])
 
 
