@@ -134,6 +134,10 @@ def driver_career_summary(spark: SparkSession, base: str) -> DataFrame:
     return reports.driver_career_summary(landing(spark, base, "results"))
 
 
+def points_progression(spark: SparkSession, base: str) -> DataFrame:
+    return reports.points_progression(landing(spark, base, "results"))
+
+
 def sprint_points_table(spark: SparkSession, base: str) -> DataFrame:
     return reports.sprint_points_table(landing(spark, base, "sprint"))
 

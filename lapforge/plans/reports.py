@@ -187,6 +187,25 @@ def _retired(statuses=DNF_STATUSES) -> Column:
     return F.col("position").isNull() | F.coalesce(F.lower(strip_blanks("status")).isin(list(statuses)), F.lit(False))
 
 
+def points_progression(results: DataFrame) -> DataFrame:
+    """Each driver's points and wins so far after every round they took part
+    in, per series and season, from counted results. The running window holds
+    one driver's rounds of one season."""
+    c = counted_results(results)
+    w = Window.partitionBy("series", "season", "driver_id").orderBy("round").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return c.select(
+        "series",
+        "season",
+        "round",
+        "driver_id",
+        "points",
+        F.sum("points").over(w).alias("points_so_far"),
+        F.count(F.when(F.col("position") == 1, 1)).over(w).alias("wins_so_far"),
+    )
+
+
 def sprint_points_table(sprint: DataFrame) -> DataFrame:
     """Sprint championship table per series and season: the counted sprint
     result per driver and round (same rule as race results), then points,
@@ -613,6 +632,15 @@ SELECT *, CAST(row_number() OVER (PARTITION BY series, season
 FROM t
 """
 
+POINTS_PROGRESSION_SQL = f"""
+WITH {_COUNTED_RESULTS_CTE}
+SELECT series, season, round, driver_id, points,
+       sum(points) OVER w AS points_so_far,
+       count(*) FILTER (WHERE position = 1) OVER w AS wins_so_far
+FROM cr
+WINDOW w AS (PARTITION BY series, season, driver_id ORDER BY round ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 SPRINT_POINTS_TABLE_SQL = f"""
 WITH {_counted_results_cte("sprint")},
 t AS (

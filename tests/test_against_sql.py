@@ -15,6 +15,7 @@ CASES = {
     "constructor_season_points": (jobs.constructor_season_points, reports.CONSTRUCTOR_SEASON_POINTS_SQL),
     "driver_career_summary": (jobs.driver_career_summary, reports.DRIVER_CAREER_SUMMARY_SQL),
     "sprint_points_table": (jobs.sprint_points_table, reports.SPRINT_POINTS_TABLE_SQL),
+    "points_progression": (jobs.points_progression, reports.POINTS_PROGRESSION_SQL),
     "constructor_reliability": (jobs.constructor_reliability, reports.CONSTRUCTOR_RELIABILITY_SQL),
     "grid_vs_finish_by_circuit": (jobs.grid_vs_finish_by_circuit, reports.GRID_VS_FINISH_BY_CIRCUIT_SQL),
     "standings_reconciliation": (jobs.standings_reconciliation, reports.STANDINGS_RECONCILIATION_SQL),
