@@ -186,6 +186,10 @@ def pit_stop_summary(spark: SparkSession, base: str) -> DataFrame:
     return reports.pit_stop_summary(landing(spark, base, "pitstops"))
 
 
+def constructor_pit_stop_speed(spark: SparkSession, base: str) -> DataFrame:
+    return reports.constructor_pit_stop_speed(landing(spark, base, "pitstops"), landing(spark, base, "results"))
+
+
 def best_qualifying_laps(spark: SparkSession, base: str) -> DataFrame:
     return reports.best_qualifying_laps(landing(spark, base, "qualifying"))
 

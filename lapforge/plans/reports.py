@@ -462,10 +462,9 @@ def stint_summary(laps: DataFrame, pitstops: DataFrame) -> DataFrame:
     )
 
 
-def pit_stop_summary(pitstops: DataFrame) -> DataFrame:
-    """Per driver and race: stops made, total and shortest stationary time.
-    Per (race, driver, stop number) only rows of the greatest load count, and
-    of those the one with the smallest known duration."""
+def counted_stops(pitstops: DataFrame) -> DataFrame:
+    """One pit stop per (race, driverId, stop number): of the rows of the
+    greatest load_id, the one with the smallest known duration, in seconds."""
     p = (
         with_race(pitstops)
         .select(
@@ -477,9 +476,15 @@ def pit_stop_summary(pitstops: DataFrame) -> DataFrame:
         )
         .where(F.col("stop").isNotNull())
     )
-    c = newest_smallest(p, RACE + ["driver_id", "stop"], "load_id", "ms", "ms").withColumn(
+    return newest_smallest(p, RACE + ["driver_id", "stop"], "load_id", "ms", "ms").withColumn(
         "secs", F.col("ms").cast("double") / 1000.0
     )
+
+
+def pit_stop_summary(pitstops: DataFrame) -> DataFrame:
+    """Per driver and race: stops made, total and shortest stationary time,
+    over the counted stops."""
+    c = counted_stops(pitstops)
     return c.groupBy(*RACE, "driver_id").agg(
         F.count(F.lit(1)).alias("stops"),
         F.sum("secs").alias("total_s"),
@@ -487,6 +492,22 @@ def pit_stop_summary(pitstops: DataFrame) -> DataFrame:
     )
 
 
+def constructor_pit_stop_speed(pitstops: DataFrame, results: DataFrame) -> DataFrame:
+    """Per constructor and season: timed pit stops, mean and median
+    stationary time. A stop belongs to the constructor of the counted result
+    of the same driver and race; stops without a duration, or of a driver
+    with no result in that race, are not counted."""
+    stops = counted_stops(pitstops).where(F.col("secs").isNotNull())
+    teams = counted_results(results).where(
+        F.col("constructor_id").isNotNull() & (F.col("constructor_id") != "N/A")
+    ).select(*RACE, "driver_id", "constructor_id")
+    return stops.join(teams, RACE + ["driver_id"]).groupBy("series", "season", "constructor_id").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.avg("secs").alias("mean_s"),
+        F.median("secs").alias("median_s"),
+    )
+
+
 def best_qualifying_laps(qualifying: DataFrame) -> DataFrame:
     """Each driver's quickest Q1, Q2 and Q3 lap per season, and the race where
     it was set (ties: earliest round, then smallest time text). All rows count."""
@@ -819,6 +840,25 @@ SELECT series, season, round, driver_id, count(*) AS stops, sum(secs) AS total_s
 FROM p GROUP BY series, season, round, driver_id
 """
 
+CONSTRUCTOR_PIT_STOP_SPEED_SQL = f"""
+WITH {_COUNTED_RESULTS_CTE},
+p0 AS (
+  SELECT series, {_S.tint('season')} AS season, {_S.tint('round')} AS round, "driverId" AS driver_id,
+         {_S.tint('stop')} AS stop, load_id, {_S.lap_ms('duration')} / 1000.0 AS secs
+  FROM pitstops
+  WHERE {_S.tint('season')} IS NOT NULL AND {_S.tint('round')} IS NOT NULL AND {_S.tint('stop')} IS NOT NULL
+),
+p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY series, season, round, driver_id, stop
+                                              ORDER BY load_id DESC, secs ASC NULLS LAST) AS rn FROM p0)
+  WHERE rn = 1 AND secs IS NOT NULL
+)
+SELECT p.series, p.season, cr.constructor_id, count(*) AS stops, avg(p.secs) AS mean_s, quantile_cont(p.secs, 0.5) AS median_s
+FROM p JOIN cr ON p.series = cr.series AND p.season = cr.season AND p.round = cr.round AND p.driver_id = cr.driver_id
+WHERE cr.constructor_id IS NOT NULL AND cr.constructor_id <> 'N/A'
+GROUP BY p.series, p.season, cr.constructor_id
+"""
+
 BEST_QUALIFYING_LAPS_SQL = f"""
 WITH q AS (
   SELECT series, {_S.tint('season')} AS season, {_S.tint('round')} AS round, "driverId" AS driver_id,

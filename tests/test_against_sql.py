@@ -27,6 +27,7 @@ CASES = {
     "lap_position_changes": (jobs.lap_position_changes, reports.LAP_POSITION_CHANGES_SQL),
     "stint_summary": (jobs.stint_summary, reports.STINT_SUMMARY_SQL),
     "pit_stop_summary": (jobs.pit_stop_summary, reports.PIT_STOP_SUMMARY_SQL),
+    "constructor_pit_stop_speed": (jobs.constructor_pit_stop_speed, reports.CONSTRUCTOR_PIT_STOP_SPEED_SQL),
     "best_qualifying_laps": (jobs.best_qualifying_laps, reports.BEST_QUALIFYING_LAPS_SQL),
     "driver_race_seasons": (jobs.driver_race_seasons, planning.DRIVER_RACE_SEASONS_SQL),
     "driver_race_rounds": (jobs.driver_race_rounds, planning.DRIVER_RACE_ROUNDS_SQL),
