@@ -142,6 +142,10 @@ def sprint_points_table(spark: SparkSession, base: str) -> DataFrame:
     return reports.sprint_points_table(landing(spark, base, "sprint"))
 
 
+def sprint_vs_race_form(spark: SparkSession, base: str) -> DataFrame:
+    return reports.sprint_vs_race_form(landing(spark, base, "sprint"), landing(spark, base, "results"))
+
+
 def constructor_reliability(spark: SparkSession, base: str) -> DataFrame:
     return reports.constructor_reliability(landing(spark, base, "results"))
 

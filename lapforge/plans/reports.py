@@ -223,6 +223,20 @@ def sprint_points_table(sprint: DataFrame) -> DataFrame:
     )
 
 
+def sprint_vs_race_form(sprint: DataFrame, results: DataFrame) -> DataFrame:
+    """Per driver and season: over the weekends where the driver has a
+    classified counted result in both the sprint and the race, how many such
+    weekends, and the mean finishing position in each."""
+    keys = RACE + ["driver_id"]
+    sp = counted_results(sprint).where(F.col("position").isNotNull()).select(*keys, F.col("position").alias("sprint_pos"))
+    rc = counted_results(results).where(F.col("position").isNotNull()).select(*keys, F.col("position").alias("race_pos"))
+    return sp.join(rc, keys).groupBy("series", "season", "driver_id").agg(
+        F.count(F.lit(1)).alias("weekends"),
+        F.avg("sprint_pos").alias("mean_sprint_position"),
+        F.avg("race_pos").alias("mean_race_position"),
+    )
+
+
 def constructor_reliability(results: DataFrame, statuses=DNF_STATUSES) -> DataFrame:
     """Per constructor and season: cars started, cars classified, retirements
     and the retirement rate, from counted results."""
@@ -583,24 +597,25 @@ def approx_lap_time_quantiles(laps: DataFrame, accuracy: int = 10000) -> DataFra
 _S = sqltext
 
 
-def _counted_results_cte(table: str) -> str:
-    """CTE ``cr``: the counted result row per race and driver of ``table``."""
+def _counted_results_cte(table: str, name: str = "cr") -> str:
+    """CTE ``name`` (with helper ``name``0): the counted result row per race
+    and driver of ``table``."""
     return f"""
-r0 AS (
+{name}0 AS (
   SELECT series, {_S.tint('season')} AS season, {_S.tint('round')} AS round, "driverId" AS driver_id, load_id,
          COALESCE({_S.tnum('points')}, 0.0) AS points, position AS position_text, {_S.tint('position')} AS position,
          {_S.tint('grid')} AS grid, "constructorId" AS constructor_id, status, "circuitId" AS circuit_id
   FROM {table}
   WHERE {_S.tint('season')} IS NOT NULL AND {_S.tint('round')} IS NOT NULL
 ),
-cr AS (
+{name} AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY series, season, round, driver_id
       ORDER BY load_id DESC, points DESC, position_text ASC NULLS LAST, position ASC NULLS FIRST,
                grid ASC NULLS FIRST, constructor_id ASC NULLS FIRST, status ASC NULLS FIRST,
                circuit_id ASC NULLS FIRST) AS rn
-    FROM r0) WHERE rn = 1
+    FROM {name}0) WHERE rn = 1
 )"""
 
 
@@ -674,6 +689,16 @@ SELECT *, CAST(row_number() OVER (PARTITION BY series, season
 FROM t
 """
 
+SPRINT_VS_RACE_FORM_SQL = f"""
+WITH {_counted_results_cte("sprint", "cs")},
+{_COUNTED_RESULTS_CTE}
+SELECT cs.series, cs.season, cs.driver_id, count(*) AS weekends,
+       avg(cs.position) AS mean_sprint_position, avg(cr.position) AS mean_race_position
+FROM cs JOIN cr ON cs.series = cr.series AND cs.season = cr.season AND cs.round = cr.round AND cs.driver_id = cr.driver_id
+WHERE cs.position IS NOT NULL AND cr.position IS NOT NULL
+GROUP BY cs.series, cs.season, cs.driver_id
+"""
+
 CONSTRUCTOR_RELIABILITY_SQL = f"""
 WITH {_COUNTED_RESULTS_CTE}
 SELECT series, season, constructor_id, count(*) AS starts, count(position) AS classified,

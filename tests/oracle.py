@@ -36,12 +36,37 @@ def duck_rows(base: str, sql: str):
     return [d[0] for d in cur.description], [tuple(norm(x) for x in r) for r in cur.fetchall()]
 
 
+def close(x, y) -> bool:
+    """Equal values, floats equal up to rounding of the last digits (sums
+    taken in a different order can differ there)."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5)
+    return x == y
+
+
+def unmatched(a: list, b: list) -> tuple[list, list]:
+    """Rows of ``a`` and of ``b`` left over after pairing equal rows, then
+    rows that are equal up to float rounding."""
+    ca, cb = Counter(a), Counter(b)
+    left, right = list((ca - cb).elements()), list((cb - ca).elements())
+    rest = []
+    for r in left:
+        k = next((i for i, s in enumerate(right) if len(s) == len(r) and all(close(x, y) for x, y in zip(r, s))), None)
+        if k is None:
+            rest.append(r)
+        else:
+            right.pop(k)
+    return rest, right
+
+
 def assert_same(df, base: str, sql: str, ordered: bool = False) -> None:
     rows = [tuple(norm(x) for x in r) for r in df.collect()]
     cols, expected = duck_rows(base, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     if ordered:
-        assert rows == expected
+        assert len(rows) == len(expected) and all(
+            len(r) == len(s) and all(close(x, y) for x, y in zip(r, s)) for r, s in zip(rows, expected)
+        ), f"first rows spark: {rows[:3]} sql: {expected[:3]}"
     else:
-        a, b = Counter(rows), Counter(expected)
-        assert a == b, f"only spark: {list((a - b).elements())[:3]} only sql: {list((b - a).elements())[:3]}"
+        a, b = unmatched(rows, expected)
+        assert not a and not b, f"only spark: {a[:3]} only sql: {b[:3]}"

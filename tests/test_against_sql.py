@@ -17,6 +17,7 @@ CASES = {
     "sprint_points_table": (jobs.sprint_points_table, reports.SPRINT_POINTS_TABLE_SQL),
     "points_progression": (jobs.points_progression, reports.POINTS_PROGRESSION_SQL),
     "constructor_reliability": (jobs.constructor_reliability, reports.CONSTRUCTOR_RELIABILITY_SQL),
+    "sprint_vs_race_form": (jobs.sprint_vs_race_form, reports.SPRINT_VS_RACE_FORM_SQL),
     "grid_vs_finish_by_circuit": (jobs.grid_vs_finish_by_circuit, reports.GRID_VS_FINISH_BY_CIRCUIT_SQL),
     "standings_reconciliation": (jobs.standings_reconciliation, reports.STANDINGS_RECONCILIATION_SQL),
     "teammate_head_to_head": (jobs.teammate_head_to_head, reports.TEAMMATE_HEAD_TO_HEAD_SQL),
