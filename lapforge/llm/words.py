@@ -21,8 +21,8 @@ def spaced_words(text: str | None) -> list[bytes]:
     return text.encode().translate(LOWER).split() if text else []
 
 
-def shingles(words: list[bytes], width: int = 5) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of all runs of ``width`` words; a shorter text is one run."""
+def ordered_shingles(words: list[bytes], width: int = 5) -> np.ndarray:
+    """64-bit hashes of all runs of ``width`` words in order; a shorter text is one run."""
     if not words:
         return np.zeros(0, np.uint64)
     ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
@@ -32,4 +32,9 @@ def shingles(words: list[bytes], width: int = 5) -> np.ndarray:
     for i in range(width):
         out = (out ^ ids[i : i + runs]) * MIX
         out ^= out >> np.uint64(29)
-    return np.unique(out)
+    return out
+
+
+def shingles(words: list[bytes], width: int = 5) -> np.ndarray:
+    """The distinct hashes of ``ordered_shingles``, sorted."""
+    return np.unique(ordered_shingles(words, width))
