@@ -130,22 +130,27 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageMode
     return LanguageModel(families, machines)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to the rows of ``docs``, judged by ``text`` alone.
+def predicted_language(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
+    """``lang_pred`` and ``score`` (0 to 1) of a text column, as a struct.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
-    text if the model has learned no language. Columns of ``docs`` that have
-    these two names are replaced.
+    text if the model has learned no language.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in texts:
             yield pd.DataFrame([sent.value.predict(t) for t in part], columns=["lang_pred", "score"])
 
-    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    return docs.select(*kept, predict(F.col("text").cast("string")).alias("predicted")).select(*kept, "predicted.lang_pred", "predicted.score")
+    return predict(F.col(text).cast("string"))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` with lang_pred and score in place of ``text``, which alone decides them."""
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "text")]
+    judged = docs.select(*kept, predicted_language(docs.sparkSession, model).alias("predicted"))
+    return judged.select(*kept, "predicted.lang_pred", "predicted.score")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -157,4 +162,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Learn languages from two thirds of the documents and predict that of every document."""
     docs = table(spark, folder, "documents")
     model = fit_languages(docs.where(~held_out()))
-    return identify_languages(docs.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")
+    return identify_languages(docs.select("doc_id", held_out().alias("held_out"), "text"), model)
