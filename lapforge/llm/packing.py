@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapforge.llm.common import saved, table
-from lapforge.llm.tokens import ID, TextEncoder
+from lapforge.llm.tokens import ID, text_encoder
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, most: int) -> Da
     """Encode each text, add the end id, and cut what is longer than ``most`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(vocabulary), np.array([end_id], ID).tobytes()
+        encoder, end = text_encoder(vocabulary), np.array([end_id], ID).tobytes()
         for batch in batches:
             rows = []
             for doc, data in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):

@@ -9,31 +9,38 @@ whole text at once; texts with unusual white space are encoded whole.
 from __future__ import annotations
 
 import os
+from array import array
+from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 
 ID = np.dtype("<u4")
+MARKS = ".,;:!?|*#$%&"  # a run of these after a word is a piece of its own
 
 
 class TextEncoder:
     """Turns texts into little-endian unsigned 32-bit ids.
 
-    ``remember`` bounds the number of words kept between texts; it limits
-    memory only and never changes an id.
+    ``remember`` bounds the number of words kept between texts, at about 250
+    bytes each; it limits memory only and never changes an id.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 600_000):
+    def __init__(self, vocabulary: str, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(vocabulary)
         self._tokenizer.encode_special_tokens = True
         self._remember = remember
         self._ids: dict[str, bytes] = {}
         self._keeps_space = bool(self._whole("\n"))
-        # a mark that always becomes one id of its own between two words
-        self._mark = "\n" if self._keeps_space else " 0 "
-        self._mark_id = int(np.frombuffer(self._whole(self._mark), ID)[0])
+        self._line = self._whole("\n")
+        # how the vocabulary writes bytes as characters, and a line break among them
+        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._break = self._bytes.pre_tokenize_str("\n" if self._keeps_space else " ")[0][0]
+        self._pieces: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
 
     @property
     def vocabulary_size(self) -> int:
@@ -51,24 +58,36 @@ class TextEncoder:
         return words if len(words) == len(text.split()) else None
 
     def _learn(self, words: list[str]) -> None:
-        for k in range(0, len(words), 100):
-            part = words[k : k + 100]
-            if self._keeps_space:
-                joined = "".join(w if w[0] == "\n" else "\n " + w for w in part)
+        """Words of letters, with marks after them or not, go straight to the vocabulary's merges; others are encoded one by one."""
+        lead = " " if self._keeps_space else ""
+        known, parts, new = self._pieces, [], {}
+        for w in words:
+            first = w[0] == "\n"
+            letters = w.rstrip(MARKS)
+            if (letters[1:] if first else letters).isalpha():
+                piece = letters[1:] if first else lead + letters
+                parts.append((w, piece, w[len(letters) :], first))
+                if piece not in known:
+                    new[piece] = None
             else:
-                joined = "".join(self._mark + w for w in part)
-            data = self._whole(joined)
-            starts = np.flatnonzero(np.frombuffer(data, ID) == self._mark_id)
-            if len(starts) != len(part):  # a word holds the mark itself
-                if len(part) == 1:
-                    self._ids[part[0]] = self._whole(part[0])
-                else:
-                    for w in part:
-                        self._learn([w])
-                continue
-            bounds = [*(4 * starts).tolist(), len(data)]
-            for i, w in enumerate(part):
-                self._ids[w] = data[bounds[i] + (0 if w[0] == "\n" else 4) : bounds[i + 1]]
+                self._ids[w] = self._whole(w if first else lead + w)
+        if new:
+            joined = "\n".join(new)
+            if self._tokenizer.normalizer:
+                joined = self._tokenizer.normalizer.normalize_str(joined)
+            written = self._bytes.pre_tokenize_str(joined)[0][0].split(self._break)
+            if len(written) != len(new):
+                raise ValueError("the vocabulary's normalizer adds or removes white space")
+            tokenize = self._tokenizer.model.tokenize
+            for piece, text in zip(new, written):
+                known[piece] = array("I", [token.id for token in tokenize(text)]).tobytes()
+        for w, piece, marks, first in parts:
+            ids = known[piece]
+            if marks:
+                if marks not in self._marks:
+                    self._marks[marks] = self._whole(marks)
+                ids += self._marks[marks]
+            self._ids[w] = self._line + ids if first else ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; null has none."""
@@ -77,10 +96,16 @@ class TextEncoder:
             split = [self._words(t) if t else [] for t in texts[k : k + 256]]
             if len(self._ids) > self._remember:
                 self._ids.clear()
-            new = set().union(*(w for w in split if w)) - self._ids.keys()
-            if new:
-                self._learn(list(new))
+                self._pieces.clear()
+            words = set().union(*filter(None, split))
+            self._learn([*filterfalse(self._ids.__contains__, words)])
             get, lead = self._ids.__getitem__, 4 * self._keeps_space
             for words, text in zip(split, texts[k : k + 256]):
                 out.append(self._whole(text) if words is None else b"".join(map(get, words))[lead:])
         return out
+
+
+@lru_cache(maxsize=2)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of a vocabulary file, kept with its words from task to task."""
+    return TextEncoder(vocabulary)
