@@ -59,15 +59,16 @@ def audit_copies(left: DataFrame, right: DataFrame, range_bytes: int = 1 << 16,
     leaves = [hashed(left, "left-hashes"), hashed(right, "right-hashes")]
     last = max(x.agg(F.coalesce(F.max("offset"), F.lit(0))).first()[0] for x in leaves) // range_bytes
     # levels[0] holds ranges of records, the last one the root of each archive
-    levels = [[x.withColumn("node", F.floor(F.col("offset") / range_bytes)).groupBy("archive", "node").agg(_digest("offset").alias("hash")) for x in leaves]]
+    levels = [[saved(x.withColumn("node", F.floor(F.col("offset") / range_bytes)).groupBy("archive", "node").agg(_digest("offset").alias("hash")), "range-hashes") for x in leaves]]
     while last > 0:
         last //= fanout
         parent = F.floor(F.col("node") / fanout)
-        levels.append([x.withColumn("parent", parent).groupBy("archive", "parent").agg(_digest("node").alias("hash")).withColumnRenamed("parent", "node") for x in levels[-1]])
+        above = [x.withColumn("parent", parent).groupBy("archive", "parent").agg(_digest("node").alias("hash")).withColumnRenamed("parent", "node") for x in levels[-1]]
+        levels.append([saved(x, "range-hashes") for x in above])
     wrong = _differing(*levels.pop(), ["archive", "node"]).select("archive", "node")
     while levels:
         below = [x.withColumn("parent", F.floor(F.col("node") / fanout)).join(wrong.withColumnRenamed("node", "parent"), ["archive", "parent"], "left_semi").drop("parent") for x in levels.pop()]
-        wrong = _differing(*below, ["archive", "node"]).select("archive", "node")
+        wrong = saved(_differing(*below, ["archive", "node"]).select("archive", "node"), "differing-ranges")
     within = [x.withColumn("node", F.floor(F.col("offset") / range_bytes)).join(wrong, ["archive", "node"], "left_semi").drop("node") for x in leaves]
     state = F.when(F.col("right_hash").isNull(), "missing").when(F.col("left_hash").isNull(), "added").otherwise("changed")
     return _differing(*within, ["archive", "offset"]).select("archive", "offset", state.alias("state"), "left_hash", "right_hash")
