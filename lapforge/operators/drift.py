@@ -15,7 +15,7 @@ two documents with the same signature have the same paths with the same
 kinds, unless the signature merged differing kinds into ``VARIANT`` (a list
 holding a number and a string, say). So the walk reads one document per
 group and signature plus every document whose signature contains
-``VARIANT``; for a feed whose documents share a handful of shapes it walks a
+``VARIANT`` or ``ARRAY<VOID>`` (an empty list, or one of nulls); for a feed whose documents share a handful of shapes it walks a
 handful of documents, however many were loaded. The reduction is a grouped
 aggregation, combined on each partition before the shuffle.
 
@@ -33,8 +33,6 @@ from pyspark.sql import functions as F
 
 from lapforge.session import shared_dir
 
-DEFAULT_MAX_DEPTH = 64
-
 
 def json_kind(v: Column) -> Column:
     """JSON kind of a variant value."""
@@ -54,20 +52,19 @@ def field_kinds(
     docs: DataFrame,
     variant_col: str,
     group_cols: Sequence[str],
-    max_depth: int = DEFAULT_MAX_DEPTH,
 ) -> DataFrame:
     """(group columns..., path, type) for every field path in the documents."""
     group_cols = list(group_cols)
     typed = docs.select(
         *group_cols, F.col(variant_col).alias("__v"), F.schema_of_variant(F.col(variant_col)).alias("__sig")
     ).where(F.col("__v").isNotNull())
-    lossy = F.col("__sig").contains("VARIANT")
+    lossy = F.col("__sig").contains("VARIANT") | F.col("__sig").contains("ARRAY<VOID>")
     shapes = typed.where(~lossy).groupBy(*group_cols, "__sig").agg(F.any_value("__v").alias("__v"))
     walked = shapes.select(*group_cols, "__v").unionByName(typed.where(lossy).select(*group_cols, "__v"))
     frontier = walked.select(*group_cols, F.lit("").alias("__path"), "__v")
     shared_dir(spark)
     levels: list[DataFrame] = []
-    for _ in range(max_depth):
+    while True:
         kids = frontier.lateralJoin(spark.tvf.variant_explode(F.col("__v").outer())).select(
             *group_cols,
             F.when(F.col("key").isNull(), F.concat(F.col("__path"), F.lit("[*]")))

@@ -33,7 +33,7 @@ def check_unique(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent row."""
-    keys = parent.select(F.col(parent_column).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
+    keys = parent.select(F.col(parent_column).alias("__parent_key")).where(F.col("__parent_key").isNotNull()).distinct()
     return child.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("__parent_key"), "left_anti"
     )

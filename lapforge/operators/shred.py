@@ -48,6 +48,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapforge.functions.documents import whole_json_sql
 from lapforge.functions.casts import INTEGER_PATTERN, NUMERIC_PATTERN
 
 # Spec type name -> (Spark type, lower bound, upper bound) for integer types.
@@ -399,7 +400,7 @@ def shred(
     last = len(levels) - 1
     resolved = {f.name: _resolve(f, levels) for f in spec.fields}
 
-    doc = _q(parsed) if parsed else f"try_parse_json({_q(column)})"
+    doc = _q(parsed) if parsed else whole_json_sql(_q(column))
     raw_fields = [
         f.name
         for f in spec.fields

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from lapforge.functions import sqltext
 from lapforge.functions.text import status_in_list
-from lapforge.operators.joins import broadcast_if_small
 from lapforge.plans.silver import SILVER_SQL
 
 DEFAULT_DRIVER = "tarvo_quennell"
@@ -45,14 +44,13 @@ def driver_season_race_results(fct_results: DataFrame, dim_races: DataFrame, par
     """How each requested driver did in every race of a requested season.
 
     Results are first narrowed to the requested (driver, season) pairs - the
-    parameter relation is broadcast when its size is checked to be small - and
+    parameter relation is small, so Spark broadcasts it by its own size limit - and
     only then joined to the race calendar on series, season and round, so the
     large fact table is scanned once and never shuffled whole. Every matching
     combination gives a row (a race or result landed twice multiplies rows);
     NULL keys never match. Ordered by round.
     """
     p = params.select(F.col("driver_id").alias("__p_driver"), F.col("season_year").cast("int").alias("__p_season"))
-    p = broadcast_if_small(p)
     res = fct_results.join(
         p, (fct_results["driver_id"] == p["__p_driver"]) & (fct_results["season_year"] == p["__p_season"]), "inner"
     )

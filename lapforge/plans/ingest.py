@@ -17,11 +17,12 @@ from lapforge.plans import payloads as payload_plan
 from lapforge.plans import planning
 from lapforge.session import run_concurrently
 from lapforge.sources.fetch import RetryPolicy, Transport, fetch_requests
-from lapforge.sources.landing import append_load, read_landing
+from lapforge.sources.landing import append_load, load_ids, not_landed, read_landing
 from lapforge.sources.ids import next_ids
 from lapforge.streaming.jobs import PAYLOAD_SCHEMA
 
 LANDING_TABLES = tuple(landing_plan.SOURCE_ENTITY)
+STANDINGS = ("driverstandings", "constructorstandings")
 
 
 def pending_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -46,59 +47,73 @@ def ingest_driver_season(
     Returns one row per stage and entity with the rows it produced.
     """
     responses_path = f"{root}/payloads"
-    responses = read_landing(spark, responses_path, PAYLOAD_SCHEMA)
     plan = planning.request_urls(drivers, races, driver_id).where(F.col("season") == F.lit(season))
-    pending = pending_requests(plan, responses)
+    plan = plan.select("url", "series", "entity").dropDuplicates(["url"])
+    stored = read_landing(spark, responses_path, PAYLOAD_SCHEMA)
+    load_id, _ = next_ids(stored)
 
-    # fetch, then store the responses before anything reads them twice
-    load_id, first_id = next_ids(responses)
-    fetched = fetch_requests(pending, transport, partitions, policy).join(
-        plan.select("url", "series", "entity").dropDuplicates(["url"]), "url", "inner"
-    )
-    new = fetched.select(
-        (F.lit(first_id) + F.monotonically_increasing_id()).alias("response_id"),
-        F.lit(load_id).cast("bigint").alias("load_id"),
-        "series",
-        "entity",
-        "url",
-        "http_status",
-        "attempts",
-        "fetched_at",
-        "body",
+    def fetch(requests: DataFrame) -> bool:
+        """Store the responses before anything reads them twice; False if none was pending."""
+        stored = read_landing(spark, responses_path, PAYLOAD_SCHEMA)
+        _, first_id = next_ids(stored)
+        pending = pending_requests(requests, stored.where(F.col("load_id") < load_id)).join(
+            stored.where(F.col("load_id") == load_id).select("url"), "url", "left_anti"
+        )
+        new = fetch_requests(pending, transport, partitions, policy).join(requests, "url").select(
+            (F.lit(first_id) + F.monotonically_increasing_id()).alias("response_id"),
+            F.lit(load_id).cast("bigint").alias("load_id"),
+            "series", "entity", "url", "http_status", "attempts", "fetched_at", "body",
+        )
+        if pending.isEmpty():
+            return False
+        append_load(new, responses_path)
+        return True
+
+    fetch(plan)
+    # results come in pages; the totals of the stored ones tell which pages are left
+    results = read_landing(spark, responses_path, PAYLOAD_SCHEMA).join(plan.where("entity = 'results'").select("url"), "url", "left_semi")
+    pages = payload_plan.paginate_offsets(results).where("offset > 0").join(
+        results.select(payload_plan.page_base(F.col("url")).alias("base_url"), "series", "entity").distinct(), "base_url"
     )
-    append_load(new, responses_path)
-    stored = read_landing(spark, responses_path, PAYLOAD_SCHEMA).where(F.col("load_id") == F.lit(load_id))
+    fetch(pages.select(F.col("page_url").alias("url"), "series", "entity"))
+    responses = read_landing(spark, responses_path, PAYLOAD_SCHEMA)
+    stored = responses.where(F.col("load_id") == F.lit(load_id))
 
     summary = [stored.groupBy("entity").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("fetch").alias("stage"), "entity", "rows")]
-    # quarantine responses without a usable body, archive raw standings and
-    # land every entity: independent writes, submitted together
+    # Each target takes the responses of every load that it does not hold yet, so
+    # what a stopped run fetched is landed by the next one. Raw standings are
+    # archived first; the landing tables are independent and written together.
+    quarantine = f"{root}/quarantine/responses"
+    append_load(not_landed(payload_plan.unusable_responses(responses), quarantine), quarantine)
     bad = payload_plan.unusable_responses(stored)
-    writes = [lambda: append_load(bad, f"{root}/quarantine/responses")]
     summary.append(bad.groupBy("entity").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("quarantine").alias("stage"), "entity", "rows"))
-    for entity in ("driverstandings", "constructorstandings"):
-        raw = landing_plan.usable_responses(stored, entity).select(
+    for entity in STANDINGS:
+        archive = f"{root}/raw/{entity}"
+        raw = landing_plan.usable_responses(not_landed(responses, archive), entity).select(
             "response_id", "series", "url", "fetched_at", "body", "load_id")
-        writes.append(lambda raw=raw, entity=entity: append_load(raw, f"{root}/raw/{entity}"))
-    for table in LANDING_TABLES:
-        rows = landing_plan.flatten(stored, table)
-        writes.append(lambda rows=rows, table=table: append_load(rows, f"{root}/landing/{table}"))
-    run_concurrently(writes)
-    for table in LANDING_TABLES:
-        landed = read_landing(spark, f"{root}/landing/{table}", landing_plan.landing_schema(table))
-        summary.append(landed.where(F.col("load_id") == F.lit(load_id)).agg(F.count(F.lit(1)).alias("rows")).select(
+        append_load(raw, archive)
+    paths = {table: f"{root}/landing/{table}" for table in LANDING_TABLES}
+    before = {table: load_ids(spark, path) for table, path in paths.items()}
+    run_concurrently([
+        lambda rows=landing_plan.flatten(not_landed(responses, path), table), path=path: append_load(rows, path)
+        for table, path in paths.items()
+    ])
+    for table, path in paths.items():
+        landed = read_landing(spark, path, landing_plan.landing_schema(table)).where(~F.col("load_id").isin(before[table]))
+        summary.append(landed.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("land").alias("stage"), F.lit(table).alias("entity"), "rows"))
-    # drift of standings responses against the previous load
-    all_responses = read_landing(spark, responses_path, PAYLOAD_SCHEMA)
-    prev = all_responses.where(F.col("load_id") < F.lit(load_id)).agg(F.max("load_id")).first()[0]
-    if prev is not None:
-        reports = []
-        for entity in ("driverstandings", "constructorstandings"):
-            drift = payload_plan.payload_drift(spark, all_responses, entity, prev, load_id)
+    # drift of standings against the load before that had any; a load without valid ones says nothing
+    reports = []
+    for entity in STANDINGS:
+        valid = payload_plan.parsed(responses.where(F.col("entity") == entity)).where(F.col("v").isNotNull())
+        loads = [r[0] for r in valid.select("load_id").distinct().orderBy(F.desc("load_id")).limit(2).collect()]
+        if len(loads) == 2 and loads[0] == load_id:
+            drift = payload_plan.payload_drift(spark, responses, entity, loads[1], load_id)
             path = f"{root}/reports/schema_drift_{entity}/load_id={load_id}"
             reports.append(lambda drift=drift, path=path: drift.write.mode("errorifexists").parquet(path))
-        run_concurrently(reports)
+    run_concurrently(reports)
     out = summary[0]
     for s in summary[1:]:
         out = out.unionByName(s)

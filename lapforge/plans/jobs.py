@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from lapforge.plans import gold, planning, prediction, reports, silver, warehouse
 from lapforge.plans import landing as landing_plan
 from lapforge.plans import payloads as payload_plan
-from lapforge.session import run_concurrently, run_dir
+from lapforge.session import STORE_CONF, run_concurrently, run_dir
 from lapforge.streaming import jobs as streams
 from lapforge.sources import landing as landing_src
-from lapforge.sources.landing import append_load, read_landing, read_table, table_path
+from lapforge.sources.landing import append_load, not_landed, read_landing, read_table, table_path
 from lapforge.sources import tables as tables_src
 from lapforge.sources.tables import TableStore
 from lapforge.operators.history import replace_by_key
@@ -34,7 +34,8 @@ def bronze(spark: SparkSession, base: str, table: str) -> DataFrame:
 
 
 def job_store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, run_dir(spark, label))
+    """The lasting store that ``lapforge.store.dir`` names, or else a folder for this run alone."""
+    return TableStore(spark, spark.conf.get(STORE_CONF, None) or run_dir(spark, label))
 
 
 # ---------------------------------------------------------------------------
@@ -223,16 +224,15 @@ def land_table(spark: SparkSession, base: str, table: str, store: TableStore | N
     pl = landing(spark, base, "payloads")
     entity = landing_plan.SOURCE_ENTITY[table]
     bad = payload_plan.unusable_responses(pl, entity)
-    writes = [lambda: store.write(bad, "quarantine", f"{table}_responses")]
+    store.write(bad, "quarantine", f"{table}_responses")
     if entity in STANDINGS_ENTITIES:
         raw = landing_plan.usable_responses(pl, entity).select(
             "response_id", "series", "url", "fetched_at", "body", "load_id"
         )
-        writes.append(lambda: append_load(raw, f"{store.root}/raw/{entity}"))
+        archive = f"{store.root}/raw/{entity}"
+        append_load(not_landed(raw, archive), archive)
     path = f"{store.root}/landing/{table}"
-    rows = landing_plan.flatten(pl, table)
-    writes.append(lambda: append_load(rows, path))
-    run_concurrently(writes)
+    append_load(landing_plan.flatten(not_landed(pl, path), table), path)
     if entity in STANDINGS_ENTITIES:
         loads = [r[0] for r in pl.where(F.col("entity") == entity).select("load_id").distinct().orderBy("load_id").collect()]
         if len(loads) >= 2:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapforge.functions.casts import INTEGER_PATTERN
+from lapforge.functions.documents import whole_json_sql
 from lapforge.operators.drift import compare_kinds, field_kinds
 
 ENVELOPE_FIELDS = ("xmlns", "series", "url", "limit", "offset", "total")
@@ -25,8 +26,8 @@ PAGE_SIZE = 100
 
 def parsed(payloads: DataFrame) -> DataFrame:
     """Adds ``v``: the body parsed to VARIANT; NULL for a missing body, text
-    that is not JSON, or an object with a repeated key."""
-    return payloads.withColumn("v", F.try_parse_json("body"))
+    that is not exactly one JSON document, or an object with a repeated key."""
+    return payloads.withColumn("v", F.expr(whole_json_sql("body")))
 
 
 def is_http_url(u: Column) -> Column:

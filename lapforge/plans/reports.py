@@ -558,26 +558,14 @@ def best_qualifying_laps(qualifying: DataFrame) -> DataFrame:
 # approximate reports
 
 
-def approx_distinct_drivers(laps: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_drivers(laps: DataFrame) -> DataFrame:
     """Estimated distinct drivers with lap timings per series and season.
 
-    A HyperLogLog++ sketch (``approx_count_distinct``) gives the estimate in
-    one partially aggregated pass. Groups whose estimate is small are then
-    counted exactly, from the distinct (series, season, driver) triples of
-    those groups only, so small counts carry no sketch error.
+    One partially aggregated pass over a HyperLogLog sketch, which is exact for
+    small groups. A season whose driver ids are all NULL counts 0.
     """
-    d = laps.where(F.col("driverId").isNotNull()).select("series", "season", "driverId")
-    est = d.groupBy("series", "season").agg(F.approx_count_distinct("driverId", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("series", "season")
-    exact = (
-        d.join(small, ["series", "season"], "left_semi")
-        .distinct()
-        .groupBy("series", "season")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, ["series", "season"], "left").select(
-        "series", "season", F.coalesce("exact", "est").cast("bigint").alias("drivers_est")
-    )
+    drivers = F.hll_sketch_estimate(F.hll_sketch_agg("driverId", 14))
+    return laps.groupBy("series", "season").agg(F.coalesce(drivers, F.lit(0)).cast("bigint").alias("drivers_est"))
 
 
 def approx_lap_time_quantiles(laps: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -195,10 +195,14 @@ def snap_driver(spark: SparkSession, store: TableStore, drivers: DataFrame) -> D
     if not store.exists("silver", "snap_driver"):
         hist = driver_history_backfill(drivers)
         v = store.write(hist, "silver", "snap_driver")
+        store.write(drivers.agg(F.max("load_id").alias("load_id")), "state", "snap_driver")
         return store.read("silver", "snap_driver", v)
     hist = store.read("silver", "snap_driver")
-    seen = hist.agg(F.max("valid_from"), F.max("valid_to")).first()
-    applied = max([x for x in seen if x is not None], default=None)
+    # a load without changes leaves no trace in the history, so the last one applied is stored beside it
+    applied = store.read("state", "snap_driver").first()[0] if store.exists("state", "snap_driver") else None
+    if applied is None:
+        seen = hist.agg(F.max("valid_from"), F.max("valid_to")).first()
+        applied = max([x for x in seen if x is not None], default=None)
     pending = [
         r[0]
         for r in drivers.select("load_id").distinct().where(
@@ -209,6 +213,7 @@ def snap_driver(spark: SparkSession, store: TableStore, drivers: DataFrame) -> D
         hist = driver_history_step(hist, drivers, load)
         v = store.write(hist.select(*[f.name for f in HISTORY_SCHEMA.fields]), "silver", "snap_driver")
         hist = store.read("silver", "snap_driver", v)
+        store.write(spark.createDataFrame([(load,)], "load_id bigint"), "state", "snap_driver")
     return hist
 
 

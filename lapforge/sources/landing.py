@@ -47,6 +47,12 @@ def load_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(m.group(1)) for d in list_dirs(spark, path) if (m := LOAD_DIR.match(d)))
 
 
+def not_landed(rows: DataFrame, path: str) -> DataFrame:
+    """The rows of loads that have no folder in a landing table yet."""
+    done = load_ids(rows.sparkSession, path)
+    return rows.where(~F.col("load_id").isin(done)) if done else rows
+
+
 def read_as_of(spark: SparkSession, path: str, version: int) -> DataFrame:
     """A landing table as it stood after load ``version``: rows of loads up to
     and including it, with only the columns those loads had. ``load_id`` is
