@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapforge.llm.common import table
-from lapforge.llm.tokens import ID, text_encoder
+from lapforge.llm.tokens import ID, TextEncoder
 from lapforge.session import run_dir
 
 BLOCK = 512  # bits between two running counts
@@ -119,7 +119,8 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(vocabulary), np.array([end_id], ID).tobytes()
+        # a task also sorts and builds shards, so its encoder keeps fewer words and goes with it
+        encoder, end = TextEncoder(vocabulary, remember=300_000), np.array([end_id], ID).tobytes()
         bits = max(1, (max(encoder.vocabulary_size - 1, end_id)).bit_length())
         part, made = TaskContext.get().partitionId(), 0
         docs: list[int] = []
