@@ -11,98 +11,82 @@ from __future__ import annotations
 import os
 from array import array
 from functools import lru_cache
-from itertools import filterfalse
 
 import numpy as np
 
 ID = np.dtype("<u4")
 MARKS = ".,;:!?|*#$%&"  # a run of these after a word is a piece of its own
+# Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as characters from 256 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+WRITTEN = dict(zip([b for b in range(256) if b not in VISIBLE], range(256, 512)))
+
+
+class WordIds(dict[str, bytes]):
+    """Ids of words, worked out when a word is first met. A word after a line break starts with it."""
+
+    def __init__(self, vocabulary: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+        self._tokenize, self._normalizer = self.tokenizer.model.tokenize, self.tokenizer.normalizer
+        self._line = self.whole("\n")
+        self.lead = " " if self._line else ""  # the white space before a word that the vocabulary keeps
+        self._marks: dict[str, bytes] = {}
+
+    def whole(self, text: str) -> bytes:
+        """Ids of any text, by the tokenizer itself."""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID).tobytes()
+
+    def _merged(self, piece: str) -> bytes:
+        """Ids of letters, with a space before them or not, by the vocabulary's merges alone."""
+        if self._normalizer:
+            piece = self._normalizer.normalize_str(piece)
+        return array("I", [t.id for t in self._tokenize(piece.encode().decode("latin-1").translate(WRITTEN))]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        letters, first = word.rstrip(MARKS), word[0] == "\n"
+        if not (letters[1:] if first else letters).isalpha():
+            ids = self.whole(word if first else self.lead + word)
+        elif len(letters) < len(word):
+            marks = word[len(letters) :]
+            if marks not in self._marks:
+                self._marks[marks] = self.whole(marks)
+            ids = self[letters] + self._marks[marks]
+        else:
+            ids = self._line + self._merged(word[1:]) if first else self._merged(self.lead + word)
+        self[word] = ids
+        return ids
 
 
 class TextEncoder:
     """Turns texts into little-endian unsigned 32-bit ids.
 
-    ``remember`` bounds the number of words kept between texts, at about 250
+    ``remember`` bounds the number of words kept between texts, at about 200
     bytes each; it limits memory only and never changes an id.
     """
 
     def __init__(self, vocabulary: str, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self._tokenizer = Tokenizer.from_file(vocabulary)
-        self._tokenizer.encode_special_tokens = True
-        self._remember = remember
-        self._ids: dict[str, bytes] = {}
-        self._keeps_space = bool(self._whole("\n"))
-        self._line = self._whole("\n")
-        # how the vocabulary writes bytes as characters, and a line break among them
-        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._break = self._bytes.pre_tokenize_str("\n" if self._keeps_space else " ")[0][0]
-        self._pieces: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {}
+        self._ids, self._remember = WordIds(vocabulary), remember
 
     @property
     def vocabulary_size(self) -> int:
-        return self._tokenizer.get_vocab_size()
+        return self._ids.tokenizer.get_vocab_size()
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID).tobytes()
-
-    def _words(self, text: str) -> list[str] | None:
-        """The words of a text, those after a line break starting with it; None if white space is irregular."""
-        if self._keeps_space:
-            words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
-        else:
-            words = text.replace("\n", " ").split(" ")
-        return words if len(words) == len(text.split()) else None
-
-    def _learn(self, words: list[str]) -> None:
-        """Words of letters, with marks after them or not, go straight to the vocabulary's merges; others are encoded one by one."""
-        lead = " " if self._keeps_space else ""
-        known, parts, new = self._pieces, [], {}
-        for w in words:
-            first = w[0] == "\n"
-            letters = w.rstrip(MARKS)
-            if (letters[1:] if first else letters).isalpha():
-                piece = letters[1:] if first else lead + letters
-                parts.append((w, piece, w[len(letters) :], first))
-                if piece not in known:
-                    new[piece] = None
-            else:
-                self._ids[w] = self._whole(w if first else lead + w)
-        if new:
-            joined = "\n".join(new)
-            if self._tokenizer.normalizer:
-                joined = self._tokenizer.normalizer.normalize_str(joined)
-            written = self._bytes.pre_tokenize_str(joined)[0][0].split(self._break)
-            if len(written) != len(new):
-                raise ValueError("the vocabulary's normalizer adds or removes white space")
-            tokenize = self._tokenizer.model.tokenize
-            for piece, text in zip(new, written):
-                known[piece] = array("I", [token.id for token in tokenize(text)]).tobytes()
-        for w, piece, marks, first in parts:
-            ids = known[piece]
-            if marks:
-                if marks not in self._marks:
-                    self._marks[marks] = self._whole(marks)
-                ids += self._marks[marks]
-            self._ids[w] = self._line + ids if first else ids
+    def _encode(self, text: str) -> bytes:
+        ids = self._ids
+        if len(ids) > self._remember:
+            ids.clear()
+        words = ("\n" + text).replace("\n", " \n").split(" ")[1:] if ids.lead else text.replace("\n", " ").split(" ")
+        if len(words) != len(text.split()):  # irregular white space
+            return ids.whole(text)
+        return b"".join(map(ids.__getitem__, words))[4 * len(ids.lead) :]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; null has none."""
-        out: list[bytes] = []
-        for k in range(0, len(texts), 256):
-            split = [self._words(t) if t else [] for t in texts[k : k + 256]]
-            if len(self._ids) > self._remember:
-                self._ids.clear()
-                self._pieces.clear()
-            words = set().union(*filter(None, split))
-            self._learn([*filterfalse(self._ids.__contains__, words)])
-            get, lead = self._ids.__getitem__, 4 * self._keeps_space
-            for words, text in zip(split, texts[k : k + 256]):
-                out.append(self._whole(text) if words is None else b"".join(map(get, words))[lead:])
-        return out
+        return [self._encode(t) if t else b"" for t in texts]
 
 
 @lru_cache(maxsize=2)
