@@ -8,7 +8,7 @@ that family alone, so they weigh what tells close relatives apart.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -41,13 +41,20 @@ def trigram_features(text: str) -> np.ndarray:
     return np.sqrt(bins / max(1, len(grams))).astype(np.float32)
 
 
-def train_machine(rows: np.ndarray, positive: np.ndarray, cost: float = 4.0, rounds: int = 30) -> np.ndarray:
+def feature_rows(texts: Sequence[str]) -> np.ndarray:
+    """The features of each text and a last column of ones for the bias."""
+    rows = np.ones((len(texts), BINS + 1), np.float32)
+    for row, text in zip(rows, texts):
+        row[:BINS] = trigram_features(text)
+    return rows
+
+
+def train_machine(x: np.ndarray, positive: np.ndarray, cost: float = 4.0, rounds: int = 30) -> np.ndarray:
     """Weights of a linear support vector machine, by dual coordinate descent; the last one is the bias."""
-    x = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
     y = np.where(positive, 1.0, -1.0)
     # the smaller class weighs as much as the larger one
     most = np.where(positive, len(y) / (2 * max(1, positive.sum())), len(y) / (2 * max(1, (~positive).sum()))) * cost
-    weights, alpha, norm = np.zeros(x.shape[1], np.float32), np.zeros(len(y)), (x**2).sum(axis=1)
+    weights, alpha, norm = np.zeros(x.shape[1], np.float32), np.zeros(len(y)), np.einsum("ij,ij->i", x, x)
     order = np.random.default_rng(0)
     for _ in range(rounds):
         for i in order.permutation(len(y)):
@@ -117,10 +124,9 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageMode
     duels = spark.createDataFrame(duels, "duel string, lang string, positive boolean")
 
     def train(group: pa.Table) -> pa.Table:
-        order = np.lexsort((group["text"].to_numpy(), group["positive"].to_numpy()))  # the same rows in any order give the same machine
-        texts = group["text"].take(pa.array(order)).to_pylist()
-        positive = group["positive"].to_numpy()[order].astype(bool)
-        weights = train_machine(np.array([trigram_features(t) for t in texts]), positive)
+        texts, positive = group["text"].to_numpy(), group["positive"].to_numpy().astype(bool)
+        order = np.lexsort((texts, positive))  # the same rows in any order give the same machine
+        weights = train_machine(feature_rows(texts[order]), positive[order])
         return pa.table({"duel": [group["duel"][0].as_py()], "weights": [weights.tobytes()]})
 
     trained = sample.join(F.broadcast(duels), "lang").groupBy("duel").applyInArrow(train, "duel string, weights binary").collect()
