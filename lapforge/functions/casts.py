@@ -63,6 +63,12 @@ def text_number(c: str | Column) -> Column:
     return F.when(_numeric(s), s.try_cast("double"))
 
 
+def text_decimal(c: str | Column, precision: int, scale: int) -> Column:
+    """Text without surrounding blanks read as an exact decimal; NULL if not numeric."""
+    s = strip_blanks(c)
+    return F.when(_numeric(s), s.try_cast(f"decimal({precision},{scale})"))
+
+
 def strict_int(c: str | Column) -> Column:
     """Text to INT, failing the query on bad input (ANSI cast). Decimal text
     is rounded half away from zero by way of an exact decimal."""

@@ -8,6 +8,8 @@ stored version, so the returned rows are what later jobs will read.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,17 @@ def fct_results(spark: SparkSession, base: str) -> DataFrame:
     return silver_table(spark, base, "fct_results")
 
 
+def silver_results(spark: SparkSession, base: str) -> DataFrame:
+    """Publish strictly typed results if every value can be read; returns the
+    refused values. With any of those, the stored table stays as it was."""
+    store = job_store(spark, "silver_results")
+    results = bronze(spark, base, "results")
+    refused = store.replace(silver.refused_results(results), "silver", "silver_results_refused")
+    if refused.isEmpty():
+        store.write(silver.strict_results(results), "silver", "silver_results")
+    return refused
+
+
 def fct_lap_times(spark: SparkSession, base: str) -> DataFrame:
     return silver_table(spark, base, "fct_lap_times")
 
@@ -436,6 +449,11 @@ def run_quality_tests(spark: SparkSession, base: str) -> DataFrame:
     return warehouse.run_quality_tests(spark, store, landing(spark, base, "results"), models)
 
 
+def flatten_constructor_standings(spark: SparkSession, base: str) -> DataFrame:
+    """Constructor standings of every response as text, exactly as published."""
+    return landing_plan.flatten(landing(spark, base, "payloads"), "constructorstandings_text")
+
+
 def json_records(spark: SparkSession, base: str) -> DataFrame:
     """The flagship report as JSON records, written as a JSON lines file."""
     fr = silver.silver_model("fct_results", bronze(spark, base, "results"))
@@ -469,10 +487,24 @@ DEFAULT_SQL = (
 
 
 def sql_query(spark: SparkSession, base: str, query: str = DEFAULT_SQL, args: dict | None = None) -> DataFrame:
-    """Run a SQL statement with bound values over the landing tables,
-    registered as views under their names."""
+    """Run a SQL statement with bound values over the landing tables and the
+    silver and gold models, registered as views under their names. A model that
+    the lasting store holds is read from there."""
     for t in BRONZE_TABLES + ("payloads",):
         landing(spark, base, t).createOrReplaceTempView(t)
+    root = spark.conf.get(STORE_CONF, None)
+    store = TableStore(spark, root) if root else None
+
+    def silver_rows(name: str) -> DataFrame:
+        return silver.silver_model(name, bronze(spark, base, silver.SOURCES[name]))
+
+    def report() -> DataFrame:
+        return gold.driver_season_race_results(silver_rows("fct_results"), silver_rows("dim_races"), gold.driver_season_params(spark))
+
+    models = {("silver", n): partial(silver_rows, n) for n in silver.SOURCES} | {("gold", "driver_season_race_results"): report}
+    for (layer, name), build in models.items():
+        if name in query.lower():  # planning all of them would take longer than most statements
+            (store.read(layer, name) if store and store.exists(layer, name) else build()).createOrReplaceTempView(name)
     return spark.sql(query, args=args if args is not None else {"driver": planning.DEFAULT_DRIVER})
 
 

@@ -2,8 +2,8 @@
 
 Each entity of the feed has a shred spec. The flat specs write every value as
 text, exactly as in the JSON: an absent key becomes ``'N/A'``, an explicit JSON
-null stays NULL and numbers keep their JSON text. Two standings specs are read
-from CSV files and produce typed columns with defaults.
+null stays NULL and numbers keep their JSON text. Two standings specs produce
+typed columns with defaults.
 
 All flatteners run over the ``payloads`` table (one row per HTTP response) and
 take ``series`` and ``load_id`` from the response row, so one Spark job
@@ -12,15 +12,13 @@ flattens every response of every load in parallel.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapforge.functions.documents import whole_json_sql
 from lapforge.operators.shred import Field, ShredSpec, shred
 
-SPEC_DIR = Path(__file__).resolve().parent.parent / "specs"
 NA = "N/A"
 
 
@@ -212,11 +210,45 @@ FLAT_SPECS: dict[str, ShredSpec] = {
     ),
 }
 
-# Typed specs read from CSV: constructor standings and the drivers table (one
-# row per driver and constructor).
+# Typed specs: constructor standings, and the drivers table with one row per driver and constructor.
 TYPED_SPECS: dict[str, ShredSpec] = {
-    "constructorstandings": ShredSpec.from_csv(SPEC_DIR / "constructor_standings.csv", "constructorstandings"),
-    "drivers": ShredSpec.from_csv(SPEC_DIR / "driver_standings.csv", "drivers"),
+    "constructorstandings": ShredSpec(
+        "constructorstandings",
+        "MRData.StandingsTable.StandingsLists[*].ConstructorStandings[*]",
+        (
+            Field("season", "^1.season", "Int32"),
+            Field("round", "^1.round", "Int32"),
+            Field("position", "@.position", "Int32"),
+            Field("positionText", "@.positionText"),
+            Field("points", "@.points", "Float64", default="0"),
+            Field("wins", "@.wins", "Int32", default="0"),
+            Field("constructorId", "@.Constructor.constructorId"),
+            Field("constructorName", "@.Constructor.name"),
+            Field("constructorNationality", "@.Constructor.nationality"),
+            Field("constructorUrl", "@.Constructor.url"),
+            Field("schema_version", "", default="v1"),
+        ),
+    ),
+    "drivers": ShredSpec(
+        "drivers",
+        "MRData.StandingsTable.StandingsLists[*].DriverStandings[*].Constructors[*]",
+        (
+            Field("season", "^2.season", "Int32"),
+            Field("round", "^2.round", "Int32"),
+            Field("position", "^1.position", "Int32"),
+            Field("positionText", "^1.positionText"),
+            Field("points", "^1.points", "Float64"),
+            Field("wins", "^1.wins", "Int32"),
+            Field("driverId", "^1.Driver.driverId"),
+            Field("givenName", "^1.Driver.givenName"),
+            Field("familyName", "^1.Driver.familyName"),
+            Field("dateOfBirth", "^1.Driver.dateOfBirth", "Date"),
+            Field("driverNationality", "^1.Driver.nationality"),
+            Field("constructorId", "@.constructorId"),
+            Field("constructorName", "@.name"),
+            Field("constructorNationality", "@.nationality"),
+        ),
+    ),
 }
 
 # Which payload entity feeds each landing table.
@@ -231,11 +263,15 @@ SOURCE_ENTITY = {
     "sprint": "sprint",
     "driverstandings": "driverstandings",
     "constructorstandings": "constructorstandings",
+    "constructorstandings_text": "constructorstandings",
     "drivers": "driverstandings",
 }
 
 PAYLOAD_KEEP = ("series", "load_id")
 
+# What comes before a JSON number, strings included, and the number itself.
+NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
 
 def usable_responses(payloads: DataFrame, entity: str | None = None) -> DataFrame:
     """Responses with HTTP 200 (validity of the body is checked by the shred)."""
@@ -255,6 +291,9 @@ def flatten(payloads: DataFrame, table: str, keep=PAYLOAD_KEEP) -> DataFrame:
     if table in TYPED_SPECS:
         return shred(src, TYPED_SPECS[table], keep=keep)
     spec = FLAT_SPECS[table]
+    # valid documents get their numbers quoted, so that parsing keeps each one's text
+    quoted = F.regexp_replace("body", F.lit(NUMBER), F.lit('$1"$2"'))
+    src = src.withColumn("body", F.when(F.expr(whole_json_sql("body")).isNotNull(), quoted))
     out = shred(src, spec, keep=keep)
     if "__given" in out.columns:
         name = F.concat(F.coalesce("__given", F.lit(NA)), F.lit(" "), F.coalesce("__family", F.lit(NA)))

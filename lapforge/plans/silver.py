@@ -9,12 +9,13 @@ NULL, 'N/A' survives), numbers are read leniently and ids pass unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapforge.operators.conform import conform
 from lapforge.operators.dedupe import first_per_key
 from lapforge.functions import sqltext
+from lapforge.functions.casts import flexible_date, lenient_int, text_decimal
 
 _RACE = [
     ("season_year", "int", "season"),
@@ -214,6 +215,35 @@ def silver_model(name: str, bronze: DataFrame) -> DataFrame:
     return conform(bronze, RULES[name])
 
 
+# How each column of the strictly typed results is read; the others stay text.
+STRICT_RESULTS = {"round": lenient_int, "grid": lenient_int, "position": lenient_int, "points": lenient_int, "laps": lenient_int, "date": flexible_date}
+
+
+def _bare(c: str) -> Column:
+    """Text without white space around it."""
+    return F.btrim(F.col(c), F.lit(" \t\r\n\u00a0"))
+
+
+def strict_results(results: DataFrame) -> DataFrame:
+    """Results under their own names with typed numbers and dates; an unreadable ``averageSpeed`` is NULL."""
+    speed = text_decimal(_bare("averageSpeed"), 18, 3)
+    typed = {c: read(_bare(c)) for c, read in STRICT_RESULTS.items()} | {"averageSpeed": speed}
+    return results.select(*(typed.get(c, F.col(c)).alias(c) for c in results.columns))
+
+
+def refused_results(results: DataFrame) -> DataFrame:
+    """Values that :func:`strict_results` cannot read, with the number of rows that hold them."""
+    refused = [
+        F.when(F.col(c).isNotNull() & read(_bare(c)).isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
+        for c, read in STRICT_RESULTS.items()
+    ]
+    return (
+        results.select(F.explode(F.array_compact(F.array(*refused))).alias("refused"))
+        .groupBy("refused.column_name", "refused.value")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def dim_circuits(circuits: DataFrame) -> DataFrame:
     """One cleaned row per circuit id: the copy that comes first by raw name,
     country and locality (ascending, NULLs last), ties broken by the remaining
@@ -251,3 +281,16 @@ WITH c AS (
 SELECT circuit_id, circuit_name, url, city, country, latitude, longitude, CAST(rn AS BIGINT) AS rn
 FROM r WHERE rn = 1
 """
+
+REFUSED_RESULTS_SQL = r"""
+WITH held AS (
+  UNPIVOT (SELECT round, grid, position, points, laps, date FROM results)
+  ON round, grid, position, points, laps, date INTO NAME column_name VALUE value
+), trimmed AS (SELECT *, trim(value, chr(32) || chr(9) || chr(13) || chr(10) || chr(160)) AS t FROM held)
+SELECT column_name, value, count(*) AS row_count FROM trimmed
+WHERE CASE column_name
+  WHEN 'date' THEN NOT regexp_full_match(t, '\d{4}[-/]\d{2}[-/]\d{2}') OR try_cast(replace(t, '/', '-') AS DATE) IS NULL
+  ELSE NOT regexp_full_match(t, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') OR try_cast(round(try_cast(t AS DOUBLE)) AS INT) IS NULL
+END
+GROUP BY ALL
+"""

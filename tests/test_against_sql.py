@@ -10,6 +10,7 @@ from tests.oracle import assert_same
 CASES = {
     "driver_season_race_results": (jobs.driver_season_race_results, gold.DRIVER_SEASON_RACE_RESULTS_SQL),
     "dim_circuits": (jobs.dim_circuits, silver.DIM_CIRCUITS_SQL),
+    "silver_results": (jobs.silver_results, silver.REFUSED_RESULTS_SQL),
     "latest_results": (jobs.latest_results, reports.LATEST_RESULTS_SQL),
     "season_points_table": (jobs.season_points_table, reports.SEASON_POINTS_TABLE_SQL),
     "constructor_season_points": (jobs.constructor_season_points, reports.CONSTRUCTOR_SEASON_POINTS_SQL),
