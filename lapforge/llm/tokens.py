@@ -79,9 +79,11 @@ class TextEncoder:
         ids = self._ids
         if len(ids) > self._remember:
             ids.clear()
-        words = ("\n" + text).replace("\n", " \n").split(" ")[1:] if ids.lead else text.replace("\n", " ").split(" ")
-        if len(words) != len(text.split()):  # irregular white space
+        words = text.split()
+        if " ".join(words) != text.replace("\n", " "):  # irregular white space
             return ids.whole(text)
+        if ids.lead:
+            words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
         return b"".join(map(ids.__getitem__, words))[4 * len(ids.lead) :]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
