@@ -10,17 +10,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapforge.llm.common import saved, table
 from lapforge.llm.decontamination import find_benchmark_text
-from lapforge.llm.language import UNKNOWN, fit_languages, predicted_language
+from lapforge.llm.language import UNKNOWN, LanguageModel, fit_languages, predicted_language
 from lapforge.llm.near_duplicates import near_duplicates
 from lapforge.llm.packing import pack_documents
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those whose text is null or has no letter."""
-    return docs.where(predicted_language(spark, fit_languages(docs))["lang_pred"] != UNKNOWN)
+    model = fit_languages(docs.where(F.col("lang").cast("string") != UNKNOWN))
+    if not model.families:  # no labels to learn from: every text with a letter is in some language
+        model = LanguageModel({"any": ["any"]}, {})
+    return docs.where(predicted_language(spark, model)["lang_pred"] != UNKNOWN)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
