@@ -27,16 +27,34 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.where(predicted_language(spark, model)["lang_pred"] != UNKNOWN)
 
 
+def numbered(docs: DataFrame, label: str) -> DataFrame:
+    """The documents with a number of their own in ``row``, as ids may be missing or repeated.
+
+    They are written, so that a number means the same document each time they are read.
+    """
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()), label)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A document without an id stays only if no other in its group has one.
+    """
+    rows = numbered(docs, "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    others = saved(groups.where("row != component_id"), "group-members")
+    members = others.union(others.select("component_id", "component_id").distinct()).join(rows.select("row", "doc_id"), "row")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("bigint"), "row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    copies = members.select("row").join(first, "row", "left_anti")
+    return rows.join(copies, "row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_benchmark_text(docs, table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs, "numbered-documents")
+    found = find_benchmark_text(rows.select(F.col("row").alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

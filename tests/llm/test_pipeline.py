@@ -9,3 +9,15 @@ def test_texts_without_labels_stay(spark, scratch):
     for lang in (None, "und"):
         docs = spark.createDataFrame([(i, t, lang, None, None, 0) for i, t in enumerate(texts)], SCHEMA)
         assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, scratch).collect()} == {0, 4}
+
+
+def test_stages_tell_rows_with_equal_or_no_ids_apart(spark, scratch):
+    copy, passage = "one two three four five six seven", "the benchmark asks for exactly these ten words in a row"
+    rows = [(1, copy), (1, copy), (None, copy), (2, "a text of its own"), (2, copy), (None, "b " + passage), (3, "c " + passage + " d"), (3, "clean words"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame([(i, t, "en", None, None, 0) for i, t in rows], SCHEMA).repartition(3)
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmarks(spark, docs, scratch)
+    assert sorted(map(str, clean.select("doc_id", "text").collect())) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in rows if passage not in t)
+    kept = corpus_pipeline.one_of_each_group(spark, clean, scratch)
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, copy), (2, "a text of its own"), (3, "clean words"), (None, "no id")} and kept.count() == 4
