@@ -66,18 +66,21 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored. Returns doc_id, n_words, n_hit, n_items, items_sha256 and
-    contaminated. A null text has no words. Text of an item without an id hits
+    contaminated for every row. A null text has no words. Text of an item without an id hits
     words but names no item. An empty benchmark contaminates nothing.
 
     The benchmark is sent to the executors in blocks of at most ``block_bytes``
     of text (or one item), and every document is searched for each block; hits
-    of several blocks are merged by document.
+    of several blocks are merged by row, for which the texts are written once
+    with a number each.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text")).where("text is not null").distinct()
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-2 * total // block_bytes))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     if blocks > 1:
+        texts = saved(texts, "numbered-texts")
         items = saved(items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks))), "benchmark-blocks")
 
     def hits(block: int) -> DataFrame:
@@ -88,7 +91,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
             tables = searches(sent.value, window)
             for batch in batches:
                 rows = []
-                for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                for row, doc, text in zip(batch["row"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
                     words = alphanumeric_words(text.as_py())
                     ranges, found = [], set()
                     for search in tables:
@@ -101,21 +104,21 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                             joined[-1][1] = max(joined[-1][1], end)
                         else:
                             joined.append([start, end])
-                    rows.append((doc, len(words), joined, sorted(found)))
-                columns = list(zip(*rows)) if rows else [()] * 4
+                    rows.append((row, doc, len(words), joined, sorted(found)))
+                columns = list(zip(*rows)) if rows else [()] * 5
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.list_(pa.string())))],
-                    names=["doc_id", "n_words", "ranges", "items"],
+                    [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.list_(pa.string())))],
+                    names=["row", "doc_id", "n_words", "ranges", "items"],
                 )
 
-        texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-        return texts.mapInArrow(search, "doc_id bigint, n_words bigint, ranges array<array<bigint>>, items array<string>")
+        return texts.mapInArrow(search, "row bigint, doc_id bigint, n_words bigint, ranges array<array<bigint>>, items array<string>")
 
     found = hits(0)
     if blocks > 1:
         for block in range(1, blocks):
             found = found.union(hits(block))
-        found = found.groupBy("doc_id").agg(
+        found = found.groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"),
             F.max("n_words").alias("n_words"),
             F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),

@@ -56,6 +56,15 @@ def test_benchmark_windows(spark):
     assert not find_benchmark_text(docs, spark.createDataFrame([], "item_id bigint, text string")).where("contaminated").count()
 
 
+def test_benchmark_hits_of_rows_with_equal_or_no_ids(spark):
+    texts = [(None, "first item here"), (None, "second item there too"), (None, "clean"), (1, "first item here"), (1, "clean text")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "first item here"), (2, "second item there")], "item_id bigint, text string")
+    for block_bytes in (1 << 20, 10):  # one block and several
+        found = find_benchmark_text(docs, items, block_bytes=block_bytes).select("doc_id", "n_words", "n_hit").collect()
+        assert sorted(str(tuple(r)) for r in found) == ["(1, 2, 0)", "(1, 3, 3)", "(None, 1, 0)", "(None, 3, 3)", "(None, 4, 3)"]
+
+
 def test_languages_of_documents_not_learned_from(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = fit_languages(docs.where(~held_out()))
