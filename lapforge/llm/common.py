@@ -26,6 +26,22 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Versions:
+    """A table that a loop writes again and again; a new version removes the one before it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label, self._path = spark, label, None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write the next version and read it back. Nothing may still need the last one."""
+        old, self._path = self._path, run_dir(self._spark, self._label)
+        df.write.parquet(self._path)
+        if old:
+            path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return self._spark.read.schema(df.schema).parquet(self._path)
+
+
 @contextmanager
 def bloom_joins(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop rows of a join's larger side by a Bloom filter before it shuffles them.
