@@ -17,7 +17,7 @@ from lapforge.plans import payloads as payload_plan
 from lapforge.plans import planning
 from lapforge.session import run_concurrently
 from lapforge.sources.fetch import RetryPolicy, Transport, fetch_requests
-from lapforge.sources.landing import append_load, load_ids, not_landed, read_landing
+from lapforge.sources.landing import append_load, not_landed, read_landing
 from lapforge.sources.ids import next_ids
 from lapforge.streaming.jobs import PAYLOAD_SCHEMA
 
@@ -95,14 +95,16 @@ def ingest_driver_season(
             "response_id", "series", "url", "fetched_at", "body", "load_id")
         append_load(raw, archive)
     paths = {table: f"{root}/landing/{table}" for table in LANDING_TABLES}
-    before = {table: load_ids(spark, path) for table, path in paths.items()}
+    before = dict(zip(paths, run_concurrently([
+        lambda table=table, path=path: read_landing(spark, path, landing_plan.landing_schema(table)).count() for table, path in paths.items()
+    ])))
     run_concurrently([
-        lambda rows=landing_plan.flatten(not_landed(responses, path), table), path=path: append_load(rows, path)
+        lambda rows=landing_plan.flatten(not_landed(responses, path), table, landing_plan.STORED_KEEP), path=path: append_load(rows, path)
         for table, path in paths.items()
     ])
     for table, path in paths.items():
-        landed = read_landing(spark, path, landing_plan.landing_schema(table)).where(~F.col("load_id").isin(before[table]))
-        summary.append(landed.agg(F.count(F.lit(1)).alias("rows")).select(
+        landed = read_landing(spark, path, landing_plan.landing_schema(table))
+        summary.append(landed.agg((F.count(F.lit(1)) - before[table]).alias("rows")).select(
             F.lit("land").alias("stage"), F.lit(table).alias("entity"), "rows"))
     # drift of standings against the load before that had any; a load without valid ones says nothing
     reports = []

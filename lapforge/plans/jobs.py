@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.plans import gold, planning, prediction, reports, silver, warehouse
+from lapforge.plans import gold, planning, prediction, race_analysis, reports, silver, warehouse
 from lapforge.plans import landing as landing_plan
 from lapforge.plans import payloads as payload_plan
 from lapforge.session import STORE_CONF, run_concurrently, run_dir
@@ -21,6 +21,7 @@ from lapforge.streaming import jobs as streams
 from lapforge.sources import landing as landing_src
 from lapforge.sources.landing import append_load, not_landed, read_landing, read_table, table_path
 from lapforge.sources import tables as tables_src
+from lapforge.sources.season_store import GroupedStore
 from lapforge.sources.tables import TableStore
 from lapforge.operators.history import replace_by_key
 
@@ -63,8 +64,10 @@ def fct_results(spark: SparkSession, base: str) -> DataFrame:
 def silver_results(spark: SparkSession, base: str) -> DataFrame:
     """Publish strictly typed results if every value can be read; returns the
     refused values. With any of those, the stored table stays as it was."""
-    store = job_store(spark, "silver_results")
-    results = bronze(spark, base, "results")
+    return store_silver_results(job_store(spark, "silver_results"), bronze(spark, base, "results"))
+
+
+def store_silver_results(store: TableStore, results: DataFrame) -> DataFrame:
     refused = store.replace(silver.refused_results(results), "silver", "silver_results_refused")
     if refused.isEmpty():
         store.write(silver.strict_results(results), "silver", "silver_results")
@@ -245,11 +248,11 @@ def land_table(spark: SparkSession, base: str, table: str, store: TableStore | N
         archive = f"{store.root}/raw/{entity}"
         append_load(not_landed(raw, archive), archive)
     path = f"{store.root}/landing/{table}"
-    append_load(landing_plan.flatten(not_landed(pl, path), table), path)
+    append_load(landing_plan.flatten(not_landed(pl, path), table, landing_plan.STORED_KEEP), path)
     if entity in STANDINGS_ENTITIES:
-        loads = [r[0] for r in pl.where(F.col("entity") == entity).select("load_id").distinct().orderBy("load_id").collect()]
-        if len(loads) >= 2:
-            drift = payload_plan.payload_drift(spark, pl, entity, loads[-2], loads[-1])
+        loads = [r[0] for r in pl.where(F.col("entity") == entity).select("load_id").distinct().orderBy(F.desc("load_id")).limit(2).collect()]
+        if len(loads) == 2:
+            drift = payload_plan.payload_drift(spark, pl, entity, loads[1], loads[0])
             store.write(drift, "reports", f"schema_drift_{entity}")
     return read_landing(spark, path, landing_plan.landing_schema(table))
 
@@ -465,19 +468,37 @@ def json_records(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("record"))
 
 
+def build_layers(spark: SparkSession, base: str, store: TableStore) -> dict[tuple[str, str], DataFrame]:
+    """Rebuild every table of the three layers and give each its lasting name.
+
+    Strictly typed results are among them only if all their values can be read.
+    """
+    warehouse.build_warehouse(spark, store, _reader(spark, base))
+    store.write(land_table(spark, base, "seasons", store).drop("load_id"), "bronze", "seasons")
+    refused = store_silver_results(store, bronze(spark, base, "results"))
+    tables = warehouse.publish_layers(store)
+    if not refused.isEmpty():
+        tables.pop(("silver", "silver_results"), None)
+    return tables
+
+
+def warehouse_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild all layers and list their tables, which SQL can then join by the names given."""
+    return warehouse.table_sizes(spark, build_layers(spark, base, job_store(spark, "warehouse_catalog")))
+
+
 def union_tagged_tables(spark: SparkSession, base: str) -> DataFrame:
-    """All bronze, silver and gold tables stacked by column name and tagged."""
-    tabs: dict[tuple[str, str], DataFrame] = {}
-    for t in BRONZE_TABLES:
-        tabs[("bronze", t)] = bronze(spark, base, t)
-    for n in warehouse.SILVER_ORDER:
-        tabs[("silver", n)] = silver.silver_model(n, bronze(spark, base, silver.SOURCES[n]))
-    tabs[("silver", "snap_driver")] = warehouse.driver_history_backfill(landing(spark, base, "drivers"))
-    fr, dr = tabs[("silver", "fct_results")], tabs[("silver", "dim_races")]
-    params = gold.driver_season_params(spark)
-    tabs[("gold", "driver_season_params")] = params
-    tabs[("gold", "driver_season_race_results")] = gold.driver_season_race_results(fr, dr, params)
-    return warehouse.union_tagged_tables(tabs)
+    """All stored bronze, silver and gold tables stacked by column name and tagged."""
+    return warehouse.union_tagged_tables(build_layers(spark, base, job_store(spark, "union_tagged_tables")))
+
+
+def results_season_store(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the stored results up to date load by load; returns how often each season was written."""
+    keys = ["series", "season", "round", "driverId"]
+    stored = GroupedStore(job_store(spark, "results_season_store"), "silver", "results_by_season", keys[:2], keys)
+    stored.catch_up(landing(spark, base, "results"))
+    counts = stored.current().groupBy("series", "season").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.join(stored.writes(), ["series", "season"])
 
 
 DEFAULT_SQL = (
@@ -489,7 +510,12 @@ DEFAULT_SQL = (
 def sql_query(spark: SparkSession, base: str, query: str = DEFAULT_SQL, args: dict | None = None) -> DataFrame:
     """Run a SQL statement with bound values over the landing tables and the
     silver and gold models, registered as views under their names. A model that
-    the lasting store holds is read from there."""
+    the lasting store holds is read from there. Names with a layer, such as
+    ``bronze.bronze_circuits``, are those of ``warehouse_catalog``; the layers are
+    built first if the session's catalog does not know them."""
+    named = [name for layer, name in warehouse.LASTING_NAMES if f"{layer}.{name}" in query.lower()]
+    if named and not spark.catalog.databaseExists("gold"):
+        build_layers(spark, base, job_store(spark, "sql_query"))
     for t in BRONZE_TABLES + ("payloads",):
         landing(spark, base, t).createOrReplaceTempView(t)
     root = spark.conf.get(STORE_CONF, None)
@@ -566,6 +592,27 @@ def stream_fetch_monitor(spark: SparkSession, base: str) -> DataFrame:
     return streams.fetch_monitor_report(spark, f"{d}/partials")
 
 
+def race_phases(spark: SparkSession, base: str) -> DataFrame:
+    return race_analysis.race_phases(landing(spark, base, "laps"), landing(spark, base, "pitstops"))
+
+
+def race_trace(spark: SparkSession, base: str) -> DataFrame:
+    return race_analysis.race_trace(landing(spark, base, "laps"))
+
+
+def pit_stop_time_loss(spark: SparkSession, base: str) -> DataFrame:
+    return race_analysis.pit_stop_time_loss(landing(spark, base, "laps"), landing(spark, base, "pitstops"))
+
+
+def driver_ratings(spark: SparkSession, base: str) -> DataFrame:
+    return race_analysis.driver_ratings(landing(spark, base, "results"))
+
+
+def calendar_gaps(spark: SparkSession, base: str) -> DataFrame:
+    tables = {t: landing(spark, base, t) for t in race_analysis.GAP_TABLES}
+    return race_analysis.calendar_gaps(landing(spark, base, "races"), landing(spark, base, "payloads"), tables)
+
+
 def podium_prediction(spark: SparkSession, base: str) -> DataFrame:
     """Train on seasons up to 2024 and score 2025 and 2026; the model is kept
     with its training seasons."""

@@ -268,6 +268,8 @@ SOURCE_ENTITY = {
 }
 
 PAYLOAD_KEEP = ("series", "load_id")
+# what a stored landing table keeps besides, to know which responses it holds
+STORED_KEEP = (*PAYLOAD_KEEP, "response_id")
 
 # What comes before a JSON number, strings included, and the number itself.
 NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'''

@@ -320,6 +320,29 @@ def build_warehouse(spark: SparkSession, store: TableStore, read_landing: Reader
     return spark.createDataFrame(written, "layer string, table string, version int")
 
 
+# Every table of the three layers by its lasting name, and the name it is stored under.
+LASTING_NAMES = {
+    **{("bronze", f"bronze_{t}"): t for t in (*BRONZE_REFRESHED, "circuits", "seasons")},
+    ("bronze", "bronze_driver_standings"): "driverstandings",
+    **{("silver", name): name for name in SILVER_ORDER},
+    ("silver", "silver_results"): "silver_results",
+    ("gold", "driver_season_race_results"): "driver_season_race_results",
+}
+
+
+def publish_layers(store: TableStore) -> dict[tuple[str, str], DataFrame]:
+    """Give every stored table its lasting name in Spark's catalog, and return them by layer and name."""
+    stored = {(layer, name): source for (layer, name), source in LASTING_NAMES.items() if store.exists(layer, source)}
+    return {(layer, name): store.spark.table(store.publish(layer, source, name)) for (layer, name), source in stored.items()}
+
+
+def table_sizes(spark: SparkSession, tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """One row per table: schema_name, table_name and row_count."""
+    counts = run_concurrently([df.count for df in tables.values()])
+    rows = [(layer, name, count) for (layer, name), count in zip(tables, counts)]
+    return spark.createDataFrame(rows, "schema_name string, table_name string, row_count bigint")
+
+
 def union_tagged_tables(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
     """Stack differently shaped tables by column name, tagged with schema and
     table name. Columns are cast to text first so that a column typed

@@ -1,7 +1,9 @@
 """Landing tables: append-only, one directory per ingest load.
 
 A load is written under ``<root>/<table>/load_id=<n>/``. Nothing is
-deduplicated or cast on the way in. Reading the table back with an explicit
+deduplicated or cast on the way in. Each stored row names the response it came
+from. One task writes all rows of a response into one file, which appears whole or
+not at all, so the responses found in a table are those that landed. Reading the table back with an explicit
 schema keeps it readable even when no load has rows yet, and reading a subset
 of load directories gives the table as it stood at an earlier load.
 """
@@ -47,10 +49,16 @@ def load_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(m.group(1)) for d in list_dirs(spark, path) if (m := LOAD_DIR.match(d)))
 
 
-def not_landed(rows: DataFrame, path: str) -> DataFrame:
-    """The rows of loads that have no folder in a landing table yet."""
-    done = load_ids(rows.sparkSession, path)
-    return rows.where(~F.col("load_id").isin(done)) if done else rows
+def not_landed(responses: DataFrame, path: str) -> DataFrame:
+    """The responses of which a landing table has no row yet.
+
+    A response that gives no rows never counts as landed; taking it again adds nothing.
+    """
+    spark = responses.sparkSession
+    if not load_ids(spark, path):
+        return responses
+    landed = spark.read.schema("response_id bigint").parquet(path).select("response_id").distinct()
+    return responses.join(landed, "response_id", "left_anti").select(*responses.columns)
 
 
 def read_as_of(spark: SparkSession, path: str, version: int) -> DataFrame:

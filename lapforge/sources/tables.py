@@ -81,9 +81,17 @@ class TableStore:
         v = self.write(df, layer, name)
         return self.read(layer, name, v)
 
-    def register(self, layer: str, name: str, view: str | None = None) -> None:
-        """Expose the current version as a temporary view for SQL."""
-        self.read(layer, name).createOrReplaceTempView(view or name)
+    def publish(self, layer: str, name: str, lasting: str | None = None) -> str:
+        """Let SQL read the current version under a lasting name, ``<layer>.<lasting>``.
+
+        The name is a view in Spark's catalog. It moves to a new version in one
+        step, and statements that still read the old one are not disturbed.
+        """
+        full = f"`{layer}`.`{lasting or name}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        path = self.version_dir(layer, name, self.latest(layer, name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{path}`")
+        return full
 
 
 def create_table_if_absent(store: TableStore, layer: str, name: str, df: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ on the small table set and on the copy with nulls, repeated rows and keys."""
 
 import pytest
 
-from lapforge.plans import gold, jobs, planning, reports, silver, warehouse
+from lapforge.plans import gold, jobs, planning, race_analysis, reports, silver, warehouse
 from lapforge.streaming import jobs as streams
 from tests.oracle import assert_same
 
@@ -41,6 +41,9 @@ CASES = {
     "bronze_driver_standings_incremental": (
         jobs.bronze_driver_standings_incremental, warehouse.BRONZE_DRIVER_STANDINGS_INCREMENTAL_SQL),
     "create_table_if_absent": (jobs.create_table_if_absent, warehouse.CREATE_TABLE_IF_ABSENT_SQL),
+    "race_phases": (jobs.race_phases, race_analysis.RACE_PHASES_SQL),
+    "race_trace": (jobs.race_trace, race_analysis.RACE_TRACE_SQL),
+    "pit_stop_time_loss": (jobs.pit_stop_time_loss, race_analysis.PIT_STOP_TIME_LOSS_SQL),
     "stream_fetch_monitor": (jobs.stream_fetch_monitor, streams.FETCH_MONITOR_SQL),
 }
 CASES.update({name: (getattr(jobs, name), silver.SILVER_SQL[name]) for name in silver.RULES})
