@@ -19,27 +19,32 @@ from pyspark.sql import functions as F
 
 from lapforge.llm.common import Versions, saved, table
 
-BLOCK = 4096  # nodes whose neighbours one task compares
-QUERIES = 256  # queries that one task leads through the graph
+BLOCK = 64  # nodes whose neighbours are compared together
+FIRST = 1024  # nodes that are all compared with each other to start the graph
+HELD = 1 << 28  # bytes of vectors that the queries of one task may need at once
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """vec_id and the components as bytes, without null, zero and non-finite vectors."""
+    """vec_id and the components as bytes, without null, zero and non-finite vectors.
+
+    ``unit`` is the vector at length one in half precision, and ``norm`` its length.
+    """
     kind = "<f4" if dict(rows.dtypes)["embedding"] == "array<float>" else "<f8"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, kept = [], []
+            rows = []
             for vec_id, numbers in zip(batch["vec_id"].to_pylist(), batch["numbers"]):
                 vector = np.array([] if numbers.values is None else numbers.values.to_numpy(zero_copy_only=False), kind) + 0  # -0 becomes 0
                 if vector.any() and np.isfinite(vector).all():
-                    ids.append(vec_id)
-                    kept.append(vector.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(kept, pa.binary())], names=["vec_id", "vector"])
+                    norm = float(np.linalg.norm(vector.astype(np.float64)))
+                    rows.append({"vec_id": vec_id, "vector": vector.tobytes(), "unit": (vector / norm).astype("<f2").tobytes(), "norm": norm})
+            yield pa.RecordBatch.from_pylist(rows, schema=packed)
 
+    packed = pa.schema([("vec_id", pa.int64()), ("vector", pa.binary()), ("unit", pa.binary()), ("norm", pa.float64())])
     element = "float" if kind == "<f4" else "double"
     chosen = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{element}>").alias("numbers")).where("vec_id is not null")
-    return chosen.mapInArrow(pack, "vec_id bigint, vector binary")
+    return chosen.mapInArrow(pack, "vec_id bigint, vector binary, unit binary, norm double")
 
 
 def matrix(vectors: pa.ChunkedArray, kind: str) -> np.ndarray:
@@ -61,18 +66,32 @@ class NeighbourGraph:
     kind: str
 
 
-def compare_neighbours(lists: pa.Table, vectors: pa.Table, kind: str, k: int, few: int = 12) -> pa.Table:
+def rough(vectors: pa.Table) -> np.ndarray:
+    """The vectors in single precision, from ``unit`` and ``norm``."""
+    return matrix(vectors["unit"], "<f2").astype(np.float32) * vectors["norm"].to_numpy()[:, None].astype(np.float32)
+
+
+def compare_all(vectors: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best neighbours of each of these nodes among them: a, b and score."""
+    ids, x = vectors["node"].to_numpy(), rough(vectors)
+    k, score = min(k, len(ids) - 1), x @ x.T
+    np.fill_diagonal(score, -np.inf)
+    best = np.argpartition(-score, k - 1, axis=1)[:, :k] if k else np.zeros((len(ids), 0), np.int64)
+    score = np.take_along_axis(score, best, axis=1).ravel().astype(np.float64)
+    return pa.table({"a": pa.array(np.repeat(ids, k)), "b": pa.array(ids[best].ravel()), "score": pa.array(score)})
+
+
+def compare_neighbours(lists: pa.Table, vectors: pa.Table, k: int, few: int = 10) -> pa.Table:
     """Better neighbours found among the neighbours (b) of each node (a): a, b and score.
 
-    ``vectors`` has node, vector and ``least``, the score that a new neighbour must beat.
+    ``vectors`` has node, unit, norm and ``least``, the score that a new neighbour must beat.
     """
     order = np.argsort(vectors["node"].to_numpy())
-    ids, x, least = vectors["node"].to_numpy()[order], matrix(vectors["vector"], kind)[order], vectors["least"].to_numpy()[order]
+    ids, x, least = vectors["node"].to_numpy()[order], rough(vectors)[order], vectors["least"].to_numpy()[order]
     owner, other, fresh = (lists[c].to_numpy() for c in ("a", "b", "fresh"))
     order = np.lexsort((other, owner))
     owner, other, fresh = np.searchsorted(ids, owner[order]), np.searchsorted(ids, other[order]), fresh[order]
     found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, x.dtype))]
-    pending = 0
 
     def best() -> tuple[np.ndarray, ...]:
         a, b, score = map(np.concatenate, zip(*found))
@@ -95,14 +114,11 @@ def compare_neighbours(lists: pa.Table, vectors: pa.Table, kind: str, k: int, fe
         value = np.take_along_axis(score, top, axis=1)
         row, column = np.nonzero(value > least[near][:, None])
         found.append((near[row], near[top[row, column]], value[row, column]))
-        pending += len(row)
-        if pending > 4_000_000:
-            found, pending = [best()], 0
     a, b, score = best()
     return pa.table({"a": pa.array(ids[a]), "b": pa.array(ids[b]), "score": pa.array(score.astype(np.float64))})
 
 
-def build_graph(vectors: DataFrame, near: int = 40, most: int = 100, settled: float = 0.005, rounds: int = 20, copies: int = 100) -> NeighbourGraph:
+def build_graph(vectors: DataFrame, near: int = 40, most: int = 100, settled: float = 0.02, rounds: int = 20, copies: int = 100) -> NeighbourGraph:
     """Link every distinct vector with about ``near`` others of high inner product.
 
     ``vectors`` needs vec_id and embedding; other columns are ignored, as are rows
@@ -113,64 +129,65 @@ def build_graph(vectors: DataFrame, near: int = 40, most: int = 100, settled: fl
     """
     kind = "<f4" if dict(vectors.dtypes)["embedding"] == "array<float>" else "<f8"
     rows = saved(usable_vectors(vectors), "usable-vectors")
-    distinct = saved(rows.select("vector").distinct().withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
+    distinct = saved(rows.select("vector", "unit", "norm").distinct().withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
     # ids count up from 0 within each written part, whose number stands in their high bits
     parts = distinct.groupBy(F.shiftright("id", 33).alias("part")).count()
     base = parts.select("part", F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"))
     nodes = distinct.withColumn("part", F.shiftright("id", 33)).join(base, "part")
-    nodes = saved(nodes.select((F.col("base") + F.col("id").bitwiseAND((1 << 33) - 1)).alias("node"), "vector"), "vector-nodes")
+    nodes = saved(nodes.select((F.col("base") + F.col("id").bitwiseAND((1 << 33) - 1)).alias("node"), "vector", "unit", "norm"), "vector-nodes")
     place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     members = rows.join(nodes, "vector").select("node", "vec_id").withColumn("place", place).where(F.col("place") <= copies)
     size = nodes.count()
-    blocks = max(1, -(-size // BLOCK))
-    near = min(near, size - 1)
+    blocks, firsts = -(-size // BLOCK), -(-size // FIRST)
     versions = Versions(vectors.sparkSession, "neighbour-links")
-    # at first a node is linked with those at the same distances from it in the table
-    steps = [1, *(np.random.default_rng(0).choice(max(1, size - 2), max(0, near - 1), replace=False) + 2).tolist()] if near > 0 else []
-    start = F.explode(F.array(*(F.lit(s).cast("bigint") for s in steps))).alias("step") if steps else F.lit(0).cast("bigint").alias("step")
-    links = nodes.select(F.col("node").alias("a"), start).where("step > 0")
-    links = versions.save(links.select("a", ((F.col("a") + F.col("step")) % size).alias("b"), F.lit(float("-inf")).alias("score"), F.lit(True).alias("fresh")))
+    # nodes are dealt out twice, so that the first links lead everywhere
+    dealt = nodes.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("deal")).withColumn("group", F.pmod(F.xxhash64("node", "deal"), F.lit(max(1, firsts))))
+    first = dealt.select("node", "unit", "norm", "deal", "group").groupBy("deal", "group").applyInArrow(lambda g: compare_all(g, near), "a bigint, b bigint, score double")
+    best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
+
+    def nearest(found: DataFrame) -> DataFrame:
+        once = found.repartition("a").groupBy("a", "b").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+        return versions.save(once.withColumn("place", best).where(F.col("place") <= near).drop("place"))
 
-    for number in range(rounds if steps else 0):
+    links = nearest(first.withColumn("fresh", F.lit(True)))
+    for number in range(rounds if size > 1 else 0):
         both = links.select("a", "b", "fresh").union(links.select("b", "a", "fresh")).withColumn("block", F.pmod(F.xxhash64("a"), F.lit(blocks)))
         order = Window.partitionBy("block", "a").orderBy(F.desc("fresh"), F.xxhash64("b", F.lit(number)))
         lists = both.repartition("block").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
         lists = saved(lists, "neighbour-lists")
         needed = lists.select(F.col("block").alias("asking"), F.col("b").alias("node")).union(lists.select("block", "a")).distinct()
         least = links.groupBy(F.col("a").alias("node")).agg(F.min("score").alias("least"))
-        needed = needed.join(nodes.join(least, "node"), "node")
+        needed = needed.join(nodes.drop("vector").join(least, "node"), "node")
         better = lists.groupBy("block").cogroup(needed.groupBy("asking")).applyInArrow(
-            lambda a, b: compare_neighbours(a, b, kind, near), "a bigint, b bigint, score double"
+            lambda a, b: compare_neighbours(a, b, near), "a bigint, b bigint, score double"
         )
-        both = links.withColumn("fresh", F.lit(False)).union(better.withColumn("fresh", F.lit(True))).repartition("a")
-        both = both.groupBy("a", "b").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
-        best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
-        links = versions.save(both.withColumn("place", best).where(F.col("place") <= near).drop("place"))
+        links = nearest(links.withColumn("fresh", F.lit(False)).union(better.withColumn("fresh", F.lit(True))))
         if links.where("fresh").count() <= settled * size * near:
             break
     lists = links.groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("near"))
     empty = F.array().cast("array<bigint>")
-    return NeighbourGraph(saved(nodes.join(lists, "node", "left").withColumn("near", F.coalesce("near", empty)), "neighbour-graph"), members, size, kind)
+    return NeighbourGraph(saved(nodes.join(lists, "node", "left").select("node", "vector", F.coalesce("near", empty).alias("near")), "neighbour-graph"), members, size, kind)
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 160, entries: int = 64) -> DataFrame:
+def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 120, entries: int = 64) -> DataFrame:
     """The ``k`` rows found nearest to each query by inner product: query_id, rank, vec_id and score.
 
     ``queries`` has vec_id and embedding; unusable vectors have no result, and a
-    query is never its own. A walk starts at ``entries`` nodes spread over the graph,
-    and at the query's own vector if the graph holds it. It keeps the ``beam`` best
+    query is never its own. A walk starts at the query's own vector if the graph
+    holds it, or else at ``entries`` nodes spread over the graph. It keeps the ``beam`` best
     nodes and ends when none of their neighbours is better. Equal scores go to the
     smaller vec_id. ``k`` must be less than the copies of a vector that the graph keeps.
     """
     kind = graph.kind
-    asked = usable_vectors(queries).distinct()
+    asked = usable_vectors(queries).select("vec_id", "vector").distinct()
     found = asked.join(graph.nodes.select("vector", F.array("node").alias("own")), "vector", "left")
     spread = F.transform(F.sequence(F.lit(0), F.lit(min(entries, graph.size) - 1)), lambda i: (i * graph.size / min(entries, graph.size)).cast("bigint"))
-    tasks = max(1, -(-asked.count() // QUERIES))
+    count, width = asked.agg(F.count("*"), F.coalesce(F.max(F.octet_length("vector")), F.lit(0))).first()
+    tasks = max(1, -(-1000 * count * width // HELD))
     state = found.select(
         F.pmod(F.xxhash64("vector"), F.lit(tasks)).alias("task"), F.col("vec_id").alias("query_id"), "vector",
         F.array().cast("array<bigint>").alias("nodes"), F.array().cast("array<double>").alias("scores"),
-        (F.array_union(F.coalesce("own", F.array().cast("array<bigint>")), spread) if graph.size else F.array().cast("array<bigint>")).alias("wanted"),
+        (F.coalesce("own", spread) if graph.size else F.array().cast("array<bigint>")).alias("wanted"),
     )
     versions = Versions(queries.sparkSession, "graph-walks")
     state = versions.save(state)
