@@ -44,8 +44,8 @@ class WaveletMatrix:
             one = (now >> shift & 1).astype(bool)
             packed = np.packbits(one)
             blocks = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), BLOCK // 8), dtype="<u4") if len(packed) else np.zeros(0, "<u4")
-            low = now[~one]
-            now = np.concatenate([low, now[one]])
+            low = now.take(np.flatnonzero(~one))  # places are faster than a mask
+            now = np.concatenate([low, now.take(np.flatnonzero(one))])
             zeros.append(len(low))
             planes.append(packed.tobytes())
             ones.append(np.concatenate([[0], np.cumsum(blocks)]).astype("<u4").tobytes())
@@ -56,9 +56,10 @@ class WaveletMatrix:
         now = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for shift, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
             one = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.n).view(bool)
+            now[zeros:] |= now.dtype.type(1 << shift)
             above = np.empty_like(now)
-            above[~one] = now[:zeros]
-            above[one] = now[zeros:] | now.dtype.type(1 << shift)
+            above[np.flatnonzero(~one)] = now[:zeros]
+            above[np.flatnonzero(one)] = now[zeros:]
             now = above
         return now
 

@@ -19,6 +19,7 @@ MARKS = ".,;:!?|*#$%&"  # a run of these after a word is a piece of its own
 # Byte-level vocabularies write visible Latin-1 bytes as themselves and the others as characters from 256 on.
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 WRITTEN = dict(zip([b for b in range(256) if b not in VISIBLE], range(256, 512)))
+SPACE = chr(WRITTEN[32])
 
 
 class WordIds(dict[str, bytes]):
@@ -29,7 +30,8 @@ class WordIds(dict[str, bytes]):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        # texts with what may be the start of a special token are encoded whole
+        self.special = {t.content[:2] for t in self.tokenizer.get_added_tokens_decoder().values()}
         self._tokenize, self._normalizer = self.tokenizer.model.tokenize, self.tokenizer.normalizer
         self._line = self.whole("\n")
         self.lead = " " if self._line else ""  # the white space before a word that the vocabulary keeps
@@ -42,8 +44,13 @@ class WordIds(dict[str, bytes]):
     def _merged(self, piece: str) -> bytes:
         """Ids of letters, with a space before them or not, by the vocabulary's merges alone."""
         if self._normalizer:
-            piece = self._normalizer.normalize_str(piece)
-        return array("I", [t.id for t in self._tokenize(piece.encode().decode("latin-1").translate(WRITTEN))]).tobytes()
+            normal = self._normalizer.normalize_str(piece)
+            if not normal.isalpha():  # lower-casing may part a letter from its mark
+                return self.whole(piece)
+            piece = normal
+        # of letters and a space, the space alone is written otherwise
+        written = piece.replace(" ", SPACE) if piece.isascii() else piece.encode().decode("latin-1").translate(WRITTEN)
+        return array("I", [t.id for t in self._tokenize(written)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         letters, first = word.rstrip(MARKS), word[0] == "\n"
@@ -79,12 +86,15 @@ class TextEncoder:
         ids = self._ids
         if len(ids) > self._remember:
             ids.clear()
-        words = text.split()
-        if " ".join(words) != text.replace("\n", " "):  # irregular white space
+        flat = text.replace("\n", " ")
+        # printable text has no white space but single blanks; other text is compared word by word
+        if "  " in flat or flat[0] == " " or flat[-1] == " " or not flat.isprintable() and " ".join(flat.split()) != flat:
+            return ids.whole(text)
+        if any(start in text for start in ids.special):
             return ids.whole(text)
         if ids.lead:
-            words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
-        return b"".join(map(ids.__getitem__, words))[4 * len(ids.lead) :]
+            flat = ("\n" + text).replace("\n", " \n")[1:]
+        return b"".join(map(ids.__getitem__, flat.split(" ")))[4 * len(ids.lead) :]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes; null has none."""

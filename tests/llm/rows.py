@@ -9,6 +9,7 @@ def odd_documents() -> list[tuple]:
     """Null, empty and blank texts, one very long one, repeated texts and odd white space."""
     texts = [None, "", " \n\t ", "One.", "one.", "a  b\r\nc", "x\u00a0y é́ 0 00 <|endoftext|>", "w " * 30_000 + "end", "!!! ??? 123", "Un café, s'il vous plaît.\nDon't!"]
     texts += ["a\n\nb\tc", "a  b\tc", "a\n\n\nb\tc\td", "a \t b\tc"]  # as many surplus blanks or line breaks as tabs
+    texts += ["İstanbul and İzmir", "one <|endoftext|> two", "half <|end", "soft\u00adhyphen here"]
     return [(i * 7, t, None if i % 3 else "en", None, "clash", i) for i, t in enumerate(texts + texts[3:5])]
 
 

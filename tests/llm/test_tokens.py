@@ -16,7 +16,6 @@ def vocabulary(name: str) -> str:
 
 def ids_of(name: str, text: str | None, end: int) -> np.ndarray:
     tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
