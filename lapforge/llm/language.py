@@ -7,7 +7,6 @@ that family alone, so they weigh what tells close relatives apart.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -28,7 +27,6 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 BINS = 1 << 13
-LETTER = re.compile(r"[^\W\d_]")
 # lower-cased ASCII letters and all bytes beyond ASCII; anything else parts words
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -86,7 +84,7 @@ class LanguageModel:
         return best, float(1 / (1 + np.exp(-3 * least[best])))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.families or not LETTER.search(text):
+        if not text or not self.families or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         features = trigram_features(text)
         family, sure = self._vote(features, sorted(self.families))
@@ -97,8 +95,8 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
     """Train on ``text`` and ``lang``; rows where either is null take no part.
 
-    The sample is bounded: about ``per_language`` texts of each language, chosen
-    evenly over all rows by a hash of the text. Each machine is trained in a task
+    The sample is bounded: about ``per_language`` distinct texts of each language,
+    chosen evenly by a hash of the text. Each machine is trained in a task
     of its own.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
@@ -112,26 +110,27 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000) -> LanguageMode
     # which classes each language's texts train: its family against others, itself against its relatives
     duels = []
     for a, b in combinations(sorted(families), 2):
-        duels += [(f"{a} {b}", lang, lang in families[a]) for lang in families[a] + families[b]]
+        duels += [(a, b, lang, lang in families[a]) for lang in families[a] + families[b]]
     for langs in families.values():
         for a, b in combinations(langs, 2):
-            duels += [(f"{a} {b}", a, True), (f"{a} {b}", b, False)]
+            duels += [(a, b, a, True), (a, b, b, False)]
     if not duels:
         return LanguageModel(families, {})
     spark = labelled.sparkSession
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    duels = spark.createDataFrame(duels, "duel string, lang string, positive boolean")
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
+    pairs = {(a, b) for a, b, *_ in duels}
+    duels = spark.createDataFrame(duels, "a string, b string, lang string, positive boolean")
 
     def train(group: pa.Table) -> pa.Table:
         texts, positive = group["text"].to_numpy(), group["positive"].to_numpy().astype(bool)
         order = np.lexsort((texts, positive))  # the same rows in any order give the same machine
         weights = train_machine(feature_rows(texts[order]), positive[order])
-        return pa.table({"duel": [group["duel"][0].as_py()], "weights": [weights.tobytes()]})
+        return pa.table({"a": [group["a"][0].as_py()], "b": [group["b"][0].as_py()], "weights": [weights.tobytes()]})
 
-    trained = sample.join(F.broadcast(duels), "lang").groupBy("duel").applyInArrow(train, "duel string, weights binary").collect()
-    machines = {tuple(r["duel"].split(" ")): np.frombuffer(r["weights"], np.float32) for r in trained}
-    for duel in {tuple(r["duel"].split(" ")) for r in duels.select("duel").distinct().collect()} - machines.keys():
+    trained = sample.join(F.broadcast(duels), "lang").groupBy("a", "b").applyInArrow(train, "a string, b string, weights binary").collect()
+    machines = {(r["a"], r["b"]): np.frombuffer(r["weights"], np.float32) for r in trained}
+    for duel in pairs - machines.keys():
         machines[duel] = np.zeros(BINS + 1, np.float32)
     return LanguageModel(families, machines)
 

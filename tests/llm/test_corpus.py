@@ -81,6 +81,14 @@ def test_language_of_odd_texts(spark):
     assert one[0] == one[7] == one[56] == "und" and one[21] == "en"
 
 
+def test_letters_and_labels_of_any_kind(spark):
+    rows = [(i, f"{word} {i} {word}", lang) for i in range(40) for word, lang in (("bom dia", "pt BR"), ("good day", "en GB"), ("god dag", "da"))]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    assert [model.predict(t)[0] for t in ("bom dia", "good day", "²½①", "_ 12", "é")][:4] == ["pt BR", "en GB", "und", "und"]
+    assert model.predict("é")[0] != "und"
+    assert not identify_languages(spark.createDataFrame([], SCHEMA), model).count()
+
+
 def test_notices(spark):
     texts = ["Some text. Released under the MIT License.", "released UNDER the mit licence", "All rights reserved. All rights reserved.", None, "", "word " * 5000 + "Licensed under the Apache License, Version 2.0."]
     found = find_notices(spark.createDataFrame([(i, t, None, None, None, 0) for i, t in enumerate(texts)], SCHEMA)).collect()
