@@ -20,11 +20,16 @@ from lapforge.llm.packing import pack_documents
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those whose text is null or has no letter."""
+    """Name the language of documents that have no ``lang``, and drop those in none.
+
+    In no language is a text that is null or has no letter.
+    """
     model = fit_languages(docs.where(F.col("lang").cast("string") != UNKNOWN))
     if not model.families:  # no labels to learn from: every text with a letter is in some language
         model = LanguageModel({"any": ["any"]}, {})
-    return docs.where(predicted_language(spark, model)["lang_pred"] != UNKNOWN)
+    judged = docs.withColumn("lang_pred_", predicted_language(spark, model)["lang_pred"]).where(F.col("lang_pred_") != UNKNOWN)
+    learned = F.when(F.col("lang_pred_").isin([lang for langs in model.families.values() for lang in langs if model.machines]), F.col("lang_pred_"))
+    return judged.withColumn("lang", F.coalesce("lang", learned)).select(*docs.columns)
 
 
 def numbered(docs: DataFrame, label: str) -> DataFrame:
