@@ -21,3 +21,17 @@ def test_stages_tell_rows_with_equal_or_no_ids_apart(spark, scratch):
     kept = corpus_pipeline.one_of_each_group(spark, clean, scratch)
     assert kept.columns == docs.columns
     assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, copy), (2, "a text of its own"), (3, "clean words"), (None, "no id")} and kept.count() == 4
+
+
+def test_all_stages_pack_what_is_clean(spark, scratch):
+    passage = "the benchmark asks for exactly these ten words in a row"
+    english, french = "good morning to all of you number", "bonjour tout le monde numero"
+    rows = [(i, f"{english} {i} {i * 7}", "en") for i in range(30)] + [(100 + i, f"{french} {i} {i * 7}", "fr") for i in range(30)]
+    rows += [(200, f"{english} 99 98 97", None), (201, f"{english} 99 98 97", None), (202, f"well {passage}", None), (203, "123 ½", None), (204, None, "en"), (205, "bonjour le monde", None)]
+    docs = spark.createDataFrame([(i, t, lang, None, None, 0) for i, t, lang in rows], SCHEMA)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    named = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, scratch).collect()}
+    assert (named[200], named[205], named[0], named[100]) == ("en", "fr", "en", "fr") and not {203, 204} & named.keys()
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert {r["doc_id"] for r in packed} == {i for i, *_ in rows} - {201, 202, 203, 204} and len({r["sequence_id"] for r in packed}) == 1
