@@ -179,8 +179,9 @@ def write_filters(form: PhraseKeys, keys: np.ndarray, times: np.ndarray) -> Iter
     for i in np.flatnonzero(np.diff(bounds)).tolist():
         own = slice(bounds[i], bounds[i + 1])
         low = np.concatenate([keys[:1, own] & np.uint64((1 << int(rest)) - 1), keys[1:, own]])
+        runs = np.bincount(quotients[own] - i * span, minlength=span)
         yield {
-            "range": i, "runs": np.bincount(quotients[own] - i * span, minlength=span).astype("<u4").tobytes(),
+            "range": i, "runs": runs.astype("<u1" if runs.max() < 256 else "<u4").tobytes(),
             "remainders": [_narrow(part, size) for part, size in zip(low, sizes)],
             "times": np.minimum(times[own], 255).astype(np.uint8).tobytes(), "large": times[own][times[own] >= 255].astype("<i8").tobytes(),
         }
@@ -191,7 +192,8 @@ def read_filter(form: PhraseKeys, row: dict) -> tuple[np.ndarray, np.ndarray]:
     rest, span = form.width - form.quotient, 1 << form.quotient - form.ranges
     sizes = [-(-rest // 8), *[-(-form.width // 8)] * (form.limbs - 1)]
     keys = np.stack([_wide(data, size) for data, size in zip(row["remainders"], sizes)])
-    quotients = np.repeat(np.arange(span, dtype=np.uint64), np.frombuffer(row["runs"], "<u4")) + np.uint64(row["range"] * span)
+    runs = np.frombuffer(row["runs"], "<u1" if len(row["runs"]) == span else "<u4")
+    quotients = np.repeat(np.arange(span, dtype=np.uint64), runs) + np.uint64(row["range"] * span)
     keys[0] |= quotients << np.uint64(rest)
     times = np.frombuffer(row["times"], np.uint8).astype(np.int64)
     times[times == 255] = np.frombuffer(row["large"], "<i8")
