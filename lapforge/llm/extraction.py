@@ -22,7 +22,9 @@ from lapforge.llm.common import table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # elements whose text is never shown as text of the page
-HIDDEN = set("button canvas datalist head iframe math noembed noframes noscript object option script select style svg template textarea title".split())
+HIDDEN = set("annotation annotation-xml button canvas datalist head iframe noembed noframes noscript object option script select style svg template textarea title".split())
+# all that a head can hold; anything else ends it, with or without its end tag
+HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -30,9 +32,10 @@ BLOCKS = set(
 # an element in the first column ends an open element of the second, but not beyond the third
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
-    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "body": ({"head"}, {"html"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
 P_STAYS = {"caption", "dd", "dt", "html", "body", "legend", "li", "summary", "tbody", "td", "tfoot", "th", "thead", "tr"}
+LISTS = {"ul", "ol", "menu", "dir"}
 # words in class, id and role of elements that frame an article, and of those that hold one
 FRAME = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer form gdpr header"
@@ -53,17 +56,29 @@ class PageTree(HTMLParser):
         self.texts: dict[int, list[str]] = {}
         self.linked: dict[int, int] = {}
         self.labels: list[bool | None] = [None]
-        self._open: list[tuple[str, int]] = []  # tag and nearest node
+        self._open: list[tuple[str, int, bool]] = []  # tag, nearest node and whether the text below is hidden
         self._text: int | None = None
         self._hidden = self._links = 0
         self.feed(html or "")
         self.close()
+        lists = [0]  # the nearest list around each node, or 0
+        for node, parent in enumerate(self.parents[1:], 1):
+            lists.append(node if self.looks[node] and self.looks[node][0] in LISTS else lists[parent])
+        sizes: dict[int, list[int]] = {}
         for node, parts in self.texts.items():
             text = " ".join("".join(parts).split())
             self.texts[node] = text
+            if lists[node]:  # items are alike, so a list speaks once for all of them
+                size = sizes.setdefault(lists[node], [0, 0])
+                size[0] += len(text)
+                size[1] += self.linked.get(node, 0)
+                self.looks[node] = ("text", "text item")
+                continue
             words, link = text.count(" ") + 1, self.linked.get(node, 0) / max(1, len(text))
             size = "short" if words < 4 else "phrase" if words < 10 else "sentence" if words < 40 else "long"
             self.looks[node] = ("text", f"text {size}", "text linked" if link > 0.5 else "text free", "text stops" if text[-1:] in ".!?:;\"'" else "text open")
+        for node, (size, linked) in sizes.items():
+            self.looks[node] += ("list linked" if linked > 0.5 * size else "list free",)
 
     def _node(self) -> int:
         return self._open[-1][1] if self._open else 0
@@ -76,14 +91,20 @@ class PageTree(HTMLParser):
         return len(self.parents) - 1
 
     def _close(self, place: int) -> None:
-        for tag, _ in self._open[place:]:
-            self._hidden -= tag in HIDDEN
+        for tag, _, hides in self._open[place:]:
+            self._hidden -= hides
             self._links -= tag == "a"
             if tag in BLOCKS:
                 self._text = None
         del self._open[place:]
 
+    def _hides(self, tag: str) -> bool:
+        """Forms are hidden, but for one around the whole page, which the model judges."""
+        return tag in HIDDEN or tag == "form" and any(outer not in ("html", "body") for outer, _, _ in self._open)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._open and self._open[-1][0] == "head" and tag not in HEAD:
+            self._close(len(self._open) - 1)
         if tag in BLOCKS:
             self._text = None
             ended, limit = ENDS.get(tag, (set(), set()))
@@ -108,8 +129,9 @@ class PageTree(HTMLParser):
             hint = "frame" if names & FRAME else "hold" if names & HOLD else "plain"
             label = own.get("data-label")
             node = self._add((tag, f"name {hint}"), None if label is None else label == "yes")
-        self._open.append((tag, node))
-        self._hidden += tag in HIDDEN
+        hides = self._hides(tag)
+        self._open.append((tag, node, hides))
+        self._hidden += hides
         self._links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -121,6 +143,8 @@ class PageTree(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if self._open and self._open[-1][0] == "head" and data.strip():
+            self._close(len(self._open) - 1)
         if self._hidden or self._text is None and not data.strip():
             return
         if self._text is None:

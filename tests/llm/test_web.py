@@ -20,6 +20,25 @@ def test_articles(spark):
     assert [found[i]["text"] for i in (2, 3, 4)] == ["", "", ""] and all(r["n_chars"] == len(r["text"]) for r in found.values())
 
 
+def test_articles_keep_lists_of_links_and_formulas_but_no_forms(spark):
+    # pages made up for the test; the parts between bars are the article
+    rain = "The rain fell on the hills all day long."
+    links = "<ul><li><a href=1>Rain and hills</a></li><li><a href=2>The wet year</a></li><li><a href=3>Clouds</a></li></ul>"
+    pages = {
+        f"<html><head><title>T</title><meta charset=utf-8><article><h1>Rain</h1><p>{rain}</p></article>": f"Rain\n{rain}",
+        f"<title>T</title><h1>Rain</h1><p>{rain}</p>": f"Rain\n{rain}",
+        f"<body><article><h1>Rain</h1><p>{rain}</p><form><p>Write your name here, please, and send it.</p><label>Name</label></form><p>It stopped at night.</p></article>": f"Rain\n{rain}\nIt stopped at night.",
+        f"<body><form><div class=menu><a href=1>Home</a></div><div class=content><h1>Rain</h1><p>{rain}</p></div></form>": f"Rain\n{rain}",
+        f"<body><nav>{links}</nav><article><h1>Rain</h1><p>{rain}</p>{links}</article><footer><a href=9>Imprint</a></footer>": f"Rain\n{rain}\nRain and hills\nThe wet year\nClouds",
+        f"<body><article><h1>Rain</h1><p>{rain}</p><p>So <math><mi>a</mi><mo>+</mo><mi>b</mi><annotation>a+b</annotation></math> is c.</p></article>": f"Rain\n{rain}\nSo a+b is c.",
+    }
+    model = fit_article_model(labelled_pages(spark))
+    rows = spark.createDataFrame([(i // 2, None, html) for i, html in enumerate(h for h in pages for _ in range(2))], "page_id bigint, url string, html string")
+    found = extract_articles(rows, model).collect()
+    assert sorted((r["page_id"], r["text"]) for r in found) == [(i, text) for i, text in enumerate(pages.values()) for _ in range(2)]
+    assert extract_articles(rows.where("false"), model).count() == 0
+
+
 def test_url_rules(spark):
     urls = {
         "http://A.Example.net/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"), "http://example.net/fr/": ("example.net", "/fr/", "net/", "block"),
