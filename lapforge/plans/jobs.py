@@ -13,7 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapforge.plans import gold, planning, prediction, race_analysis, reports, silver, warehouse
+from lapforge.plans import gold, planning, prediction, race_analysis, race_moments, reports, silver, warehouse, weekends
+from lapforge.plans import load_changes as change_plan
 from lapforge.plans import landing as landing_plan
 from lapforge.plans import payloads as payload_plan
 from lapforge.session import STORE_CONF, run_concurrently, run_dir
@@ -618,3 +619,26 @@ def podium_prediction(spark: SparkSession, base: str) -> DataFrame:
     with its training seasons."""
     d = run_dir(spark, "podium_prediction")
     return prediction.podium_prediction(spark, landing(spark, base, "results"), landing(spark, base, "qualifying"), d)
+
+
+def undercut_attempts(spark: SparkSession, base: str) -> DataFrame:
+    return race_moments.undercut_attempts(landing(spark, base, "laps"), landing(spark, base, "pitstops"))
+
+
+def race_key_moments(spark: SparkSession, base: str) -> DataFrame:
+    return race_moments.race_key_moments(landing(spark, base, "laps"), landing(spark, base, "pitstops"))
+
+
+def race_weekend_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The wide weekend table, stored as a gold table."""
+    tables = (landing(spark, base, t) for t in ("results", "qualifying", "sprint", "pitstops", "laps", "driverstandings"))
+    return job_store(spark, "race_weekend_summary").replace(weekends.race_weekend_summary(*tables), "gold", "race_weekend_summary")
+
+
+def qualifying_teammate_gap(spark: SparkSession, base: str) -> DataFrame:
+    return weekends.qualifying_teammate_gap(landing(spark, base, "qualifying"))
+
+
+def load_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What each load brought to every landing table; corrected rows are stored beside it."""
+    return change_plan.load_changes(job_store(spark, "load_changes"), {t: landing(spark, base, t) for t in change_plan.ENTRY_KEYS})

@@ -3,7 +3,7 @@ on the small table set and on the copy with nulls, repeated rows and keys."""
 
 import pytest
 
-from lapforge.plans import gold, jobs, planning, race_analysis, reports, silver, warehouse
+from lapforge.plans import gold, jobs, load_changes, planning, race_analysis, race_moments, reports, silver, warehouse, weekends
 from lapforge.streaming import jobs as streams
 from tests.oracle import assert_same
 
@@ -44,6 +44,11 @@ CASES = {
     "race_phases": (jobs.race_phases, race_analysis.RACE_PHASES_SQL),
     "race_trace": (jobs.race_trace, race_analysis.RACE_TRACE_SQL),
     "pit_stop_time_loss": (jobs.pit_stop_time_loss, race_analysis.PIT_STOP_TIME_LOSS_SQL),
+    "undercut_attempts": (jobs.undercut_attempts, race_moments.UNDERCUT_ATTEMPTS_SQL),
+    "race_key_moments": (jobs.race_key_moments, race_moments.RACE_KEY_MOMENTS_SQL),
+    "race_weekend_summary": (jobs.race_weekend_summary, weekends.RACE_WEEKEND_SUMMARY_SQL),
+    "qualifying_teammate_gap": (jobs.qualifying_teammate_gap, weekends.QUALIFYING_TEAMMATE_GAP_SQL),
+    "load_changes": (jobs.load_changes, load_changes.LOAD_CHANGES_SQL),
     "stream_fetch_monitor": (jobs.stream_fetch_monitor, streams.FETCH_MONITOR_SQL),
 }
 CASES.update({name: (getattr(jobs, name), silver.SILVER_SQL[name]) for name in silver.RULES})
