@@ -39,26 +39,29 @@ def trigram_features(text: str) -> np.ndarray:
     return np.sqrt(bins / max(1, len(grams))).astype(np.float32)
 
 
-def feature_rows(texts: Sequence[str]) -> np.ndarray:
-    """The features of each text and a last column of ones for the bias."""
-    rows = np.ones((len(texts), BINS + 1), np.float32)
-    for row, text in zip(rows, texts):
-        row[:BINS] = trigram_features(text)
+def feature_rows(texts: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The filled places of each text's features and their values, with a last place of one for the bias."""
+    rows = []
+    for text in texts:
+        features = np.append(trigram_features(text), np.float32(1))
+        filled = np.flatnonzero(features).astype(np.uint16)
+        rows.append((filled, features[filled]))
     return rows
 
 
-def train_machine(x: np.ndarray, positive: np.ndarray, cost: float = 4.0, rounds: int = 30) -> np.ndarray:
+def train_machine(x: list[tuple[np.ndarray, np.ndarray]], positive: np.ndarray, cost: float = 4.0, rounds: int = 30) -> np.ndarray:
     """Weights of a linear support vector machine, by dual coordinate descent; the last one is the bias."""
     y = np.where(positive, 1.0, -1.0)
     # the smaller class weighs as much as the larger one
     most = np.where(positive, len(y) / (2 * max(1, positive.sum())), len(y) / (2 * max(1, (~positive).sum()))) * cost
-    weights, alpha, norm = np.zeros(x.shape[1], np.float32), np.zeros(len(y)), np.einsum("ij,ij->i", x, x)
+    weights, alpha, norm = np.zeros(BINS + 1, np.float32), np.zeros(len(y)), [float(values @ values) for _, values in x]
     order = np.random.default_rng(0)
     for _ in range(rounds):
         for i in order.permutation(len(y)):
-            new = min(max(alpha[i] - (y[i] * float(x[i] @ weights) - 1) / norm[i], 0.0), most[i])
+            filled, values = x[i]
+            new = min(max(alpha[i] - (y[i] * float(values @ weights[filled]) - 1) / norm[i], 0.0), most[i])
             if new != alpha[i]:
-                weights += np.float32((new - alpha[i]) * y[i]) * x[i]
+                weights[filled] += np.float32((new - alpha[i]) * y[i]) * values
                 alpha[i] = new
     return weights
 
