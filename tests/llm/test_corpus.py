@@ -3,13 +3,15 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lapforge.llm.decontamination import find_benchmark_text
 from lapforge.llm.language import fit_languages, held_out, identify_languages
 from lapforge.llm.licenses import find_notices
-from lapforge.llm.near_duplicates import near_duplicates
+from lapforge.llm.near_duplicates import near_duplicates, repeated
 from tests.llm.rows import SCHEMA, edited_copies, odd_documents
 
 
@@ -93,3 +95,12 @@ def test_notices(spark):
     texts = ["Some text. Released under the MIT License.", "released UNDER the mit licence", "All rights reserved. All rights reserved.", None, "", "word " * 5000 + "Licensed under the Apache License, Version 2.0."]
     found = find_notices(spark.createDataFrame([(i, t, None, None, None, 0) for i, t in enumerate(texts)], SCHEMA)).collect()
     assert {(r["doc_id"], r["license"], r["first_word"]) for r in found} == {(0, "MIT", 2), (2, "all rights reserved", 0), (5, "Apache-2.0", 5000)}
+
+
+def test_repeated_shingles_are_counted():
+    rng = np.random.default_rng(1)
+    for least, size in product((2, 3, 5), (0, 1, 2, 40)):
+        sets = [np.unique(rng.integers(0, 60, 20).astype(np.uint64)) for _ in range(size)]
+        times = Counter(int(s) for own in sets for s in own)
+        found, counts = repeated(sets, least)
+        assert dict(zip(found.tolist(), counts.tolist())) == {s: n for s, n in times.items() if n >= least}
