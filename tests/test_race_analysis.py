@@ -3,7 +3,7 @@
 import json
 
 from lapforge.functions.casts import text_int
-from lapforge.plans import jobs
+from lapforge.plans import jobs, race_analysis, race_moments
 from lapforge.plans.race_analysis import calendar_gaps, driver_ratings
 from tests.test_landing import envelope, payloads
 
@@ -67,3 +67,9 @@ def test_json_records_keep_every_column(spark, data_dir):
     assert records and all(list(r) == report.columns for r in records)
     assert sorted(str(r["round"]) for r in records) == sorted(str(r["round"]) for r in rows)
     assert {c for r in records for c, v in r.items() if v is None} == {c for r in rows for c, v in r.items() if v is None}
+
+
+def test_laps_and_stops_are_never_sent_whole_to_every_task(spark, data_dir):
+    laps, stops = (jobs.landing(spark, f"{data_dir}/odd", t) for t in ("laps", "pitstops"))
+    for report in (race_moments.undercut_attempts, race_moments.race_key_moments, race_analysis.race_phases, race_analysis.pit_stop_time_loss):
+        assert "Broadcast" not in report(laps, stops)._jdf.queryExecution().executedPlan().toString()
