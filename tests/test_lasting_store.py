@@ -108,6 +108,19 @@ def test_a_load_rewrites_only_the_seasons_it_touches(spark, scratch):
     assert {tuple(r) for r in stored.writes().collect()} == {("a", "2020", 2, 3), ("a", "2021", 2, 2), ("b", "2020", 1, 1)}
 
 
+def test_waiting_loads_are_written_together_as_if_one_by_one(spark, scratch):
+    rows = [("a", "2020", "1", None, "1", 1), ("a", "2020", "1", "x", "1", 1), ("a", "2020", "1", None, "2", 3), ("a", "2020", "1", None, "2", 3), ("a", "2020", "1", None, "3", 3), ("b", None, "1", "x", "1", 3), ("a", "2020", "1", "x", "4", 7)]
+    loads = spark.createDataFrame(rows, "series string, season string, round string, driverId string, points string, load_id bigint")
+    together, apart = (GroupedStore(TableStore(spark, f"{scratch}/{name}"), "silver", "results", ["series", "season"], ["series", "season", "round", "driverId"]) for name in "ab")
+    together.catch_up(loads)
+    for load in (1, 3, 7):
+        apart.catch_up(loads.where(f"load_id <= {load}"))
+    assert together.store.versions("silver", "results") == [1] and apart.store.versions("silver", "results") == [1, 2, 3]
+    assert texts(together.current()) == texts(apart.current()) and texts(together.writes()) == texts(apart.writes())
+    states = [texts(s._versions().drop("version")) for s in (together, apart)]
+    assert states[0] == states[1] and len(states[0]) == 2 + 4 + 3
+
+
 def test_season_store_holds_the_latest_results(spark, data_dir, scratch):
     base = f"{data_dir}/odd"
     spark.conf.set(STORE_CONF, scratch)
