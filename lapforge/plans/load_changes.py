@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapforge.plans.reports import RACE
+from lapforge.session import bloom_joins
 from lapforge.sources.tables import TableStore
 
 ENTRY_KEYS = {
@@ -37,9 +38,12 @@ def entry_changes(table: DataFrame, keys: list[str]) -> DataFrame:
 
     An entry repeats the one before if both have as many rows, and each row was
     last seen in that load. So entries are compared exactly without being gathered.
+    The rows move once, to where all rows of their key are; every step stays there.
+    They move with 128 bits of SHA-256 for all other columns, which only have to tell
+    the few rows of one key apart.
     """
-    columns = [c for c in table.columns if c != "load_id"]
-    rows = table.groupBy(*columns).agg(F.sort_array(F.collect_set("load_id")).alias("loads"))
+    values = F.substring(F.unhex(F.sha2(_record([c for c in table.columns if c not in (*keys, "load_id")]), 256)), 1, 16)
+    rows = table.select(*keys, "load_id", values.alias("values")).repartition(*keys).groupBy(*keys, "values").agg(F.sort_array(F.collect_set("load_id")).alias("loads"))
     seen = rows.select(*keys, "loads", F.posexplode("loads").alias("place", "load_id"))
     seen = seen.withColumn("seen", F.when(F.col("place") > 0, F.get("loads", F.col("place") - 1)))
     entries = seen.groupBy(*keys, "load_id").agg(F.count("*").alias("size"), F.count("seen").alias("known"), F.min("seen").alias("seen"))
@@ -56,9 +60,12 @@ def corrected_rows(table: DataFrame, keys: list[str], changes: DataFrame) -> Dat
         *(F.col(k).alias(f"key_{k}") for k in keys), F.col("load_id").alias("corrected_by"),
         F.inline(F.array(F.struct(F.lit("old").alias("side"), F.col("previous_load").alias("held_by")), F.struct(F.lit("new").alias("side"), F.col("load_id").alias("held_by")))),
     )
-    rows = table.distinct()
+    # one number for each entry lets a single filter drop the rows of all others before they move
+    corrected = corrected.withColumn("held_entry", F.xxhash64(*(f"key_{k}" for k in keys), "held_by"))
+    rows = table.withColumn("entry_number", F.xxhash64(*keys, "load_id"))
     same = reduce(Column.__and__, (rows[k].eqNullSafe(corrected[f"key_{k}"]) for k in keys), rows["load_id"] == corrected["held_by"])
-    return rows.join(corrected, same).select("corrected_by", _record(keys).alias("entry"), "side", _record([c for c in table.columns if c != "load_id"]).alias("record"))
+    found = rows.join(corrected, same & (rows["entry_number"] == corrected["held_entry"])).select("corrected_by", "side", *table.columns).distinct()
+    return found.select("corrected_by", _record(keys).alias("entry"), "side", _record([c for c in table.columns if c != "load_id"]).alias("record"))
 
 
 def load_changes(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
@@ -70,7 +77,8 @@ def load_changes(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
         kinds = (F.count_if(F.col("change") == kind).alias(f"{kind}_entries") for kind in ("new", "unchanged", "corrected"))
         counts.append(changes.groupBy(F.lit(name).alias("table_name"), "load_id").agg(*kinds))
         corrections.append(corrected_rows(table, keys, changes).select(F.lit(name).alias("table_name"), "*"))
-    store.write(reduce(DataFrame.union, corrections), "changes", "corrections")
+    with bloom_joins(store.spark):
+        store.write(reduce(DataFrame.union, corrections), "changes", "corrections")
     return reduce(DataFrame.union, counts)
 
 

@@ -2,7 +2,7 @@
 
 import json
 
-from lapforge.plans.load_changes import load_changes
+from lapforge.plans.load_changes import entry_changes, load_changes
 from lapforge.sources.tables import TableStore
 
 
@@ -23,3 +23,8 @@ def test_corrections_keep_old_and_new_rows(spark, scratch):
         (2, "new", "b", "x"), (2, "old", "b", "x"), (2, "old", "b", "y"), (4, "new", "a", "New"), (4, "old", "a", "Old"), (5, "new", "a", "Old"), (5, "old", "a", "New"),
     ]
     assert load_changes(store, {"circuits": circuits.where("false")}).count() == 0
+
+
+def test_rows_move_once_to_be_compared(spark):
+    circuits = spark.createDataFrame([("a", "Old", 1)], "circuitId string, circuitName string, load_id bigint")
+    assert entry_changes(circuits, ["circuitId"])._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
