@@ -25,7 +25,7 @@ from lapforge.llm.words import LOWER
 
 LONGEST = 5  # words in a phrase
 SHARD_TOKENS = 1 << 20
-RANGE_PHRASES = 1 << 23  # places of phrases, at most, that one task merges
+RANGE_PHRASES = 1 << 21  # places of phrases, at most, that one task merges at once, in about 90 bytes each
 # lower-cased text in which every mark that ends a piece is a full stop
 PIECES = bytes(46 if chr(b) in ".,;:!?\n\x0b\x0c\r" else LOWER[b] for b in range(256))
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
@@ -274,7 +274,7 @@ def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> Dat
     Returns lang, rank, phrase, a (its count), l and r (the counts of both parts),
     n (all words of the language) and score.
     """
-    shards = saved(coded_shards(docs), "coded-texts")
+    shards = saved(coded_shards(docs), "coded-texts", together=4)
     vocabulary = numbered_words(shards, least)
     phrases = frequent_phrases(shards, vocabulary, least)
     sizes = shards.groupBy("lang").agg(F.sum(F.expr("aggregate(times, 0L, (a, b) -> a + b)")).alias("n"))

@@ -12,14 +12,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, together: int | None = None) -> DataFrame:
     """Write a result once to the shared folder and read it back.
 
     This cuts the lineage, so a lost executor never makes Spark repeat the
-    work before it.
+    work before it. Rows of several megabytes need ``together``, the number of
+    rows in a row group: writing and reading hold a whole one in memory.
     """
     path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**{"parquet.block.row.count.limit": together} if together else {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,8 +6,10 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from lapforge.llm.common import saved
 from lapforge.llm.decontamination import find_benchmark_text
 from lapforge.llm.language import fit_languages, held_out, identify_languages
 from lapforge.llm.licenses import find_notices
@@ -104,3 +106,9 @@ def test_repeated_shingles_are_counted():
         times = Counter(int(s) for own in sets for s in own)
         found, counts = repeated(sets, least)
         assert dict(zip(found.tolist(), counts.tolist())) == {s: n for s, n in times.items() if n >= least}
+
+
+def test_large_rows_are_stored_a_few_together(spark):
+    stored = saved(spark.range(20).coalesce(1), "large-rows", together=4)
+    parts = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in stored.inputFiles()]
+    assert [p.row_group(i).num_rows for p in parts for i in range(p.num_row_groups)] == [4] * 5
