@@ -69,7 +69,10 @@ def test_json_records_keep_every_column(spark, data_dir):
     assert {c for r in records for c, v in r.items() if v is None} == {c for r in rows for c, v in r.items() if v is None}
 
 
-def test_laps_and_stops_are_never_sent_whole_to_every_task(spark, data_dir):
-    laps, stops = (jobs.landing(spark, f"{data_dir}/odd", t) for t in ("laps", "pitstops"))
+def test_laps_and_stops_are_never_sent_whole_to_every_task(spark, scratch):
+    race = "series string, season string, round string, driverId string"
+    spark.createDataFrame([("a", "2020", "1", "x", "1", "1:20.5", "2", "c", 1)], f"{race}, lapNumber string, lapTime string, position string, circuitId string, load_id bigint").write.parquet(f"{scratch}/laps")
+    spark.createDataFrame([("a", "2020", "1", "x", "1")], f"{race}, lap string").write.parquet(f"{scratch}/stops")
+    laps, stops = (spark.read.parquet(f"{scratch}/{t}") for t in ("laps", "stops"))
     for report in (race_moments.undercut_attempts, race_moments.race_key_moments, race_analysis.race_phases, race_analysis.pit_stop_time_loss):
         assert "Broadcast" not in report(laps, stops)._jdf.queryExecution().executedPlan().toString()
