@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from lapforge.llm import near_duplicates as near
 from lapforge.llm.common import saved
 from lapforge.llm.decontamination import find_benchmark_text
 from lapforge.llm.language import fit_languages, held_out, identify_languages
@@ -44,6 +45,24 @@ def test_near_duplicates_lose_no_link(spark):
     assert found == groups_by_definition(rows)
 
 
+def test_a_chain_of_unlinked_documents_is_not_compared_in_all_pairs(spark, monkeypatch):
+    # each text shares one passage with the one before it and one with the next; every 50th has a near copy
+    passages = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(401)]
+    rows = [(i, f"{passages[i]} {passages[i + 1]}", None, None, "made up", 0) for i in range(400)]
+    rows += [(1000 + i, rows[i][1] + " end", *rows[i][2:]) for i in range(0, 400, 50)]
+    read, link = [], near.link_large_sets
+
+    def counted(docs, groups):
+        read.extend(r["count"] * -(-r["count"] // near.BLOCK) for r in groups.groupBy("component").count().collect())
+        return link(docs, groups)
+
+    monkeypatch.setattr(near, "BLOCK", 20)
+    monkeypatch.setattr(near, "link_large_sets", counted)
+    found = {r[0]: (r[1], r[2]) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == groups_by_definition(rows) and found[1050][1] == 50
+    assert len(rows) < sum(read) < 4 * len(rows)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
