@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,10 +145,11 @@ def predicted_language(spark: SparkSession, model: LanguageModel, text: str = "t
     """
     sent = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in texts:
-            yield pd.DataFrame([sent.value.predict(t) for t in part], columns=["lang_pred", "score"])
+            found = [sent.value.predict(t.as_py()) for t in part]  # one text at a time, not a batch of them
+            yield pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())], names=["lang_pred", "score"])
 
     return predict(F.col(text).cast("string"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lapforge.llm.common import saved, table
 from lapforge.llm.tokens import ID, text_encoder
+from lapforge.session import small_batches
 
 
 @dataclass(frozen=True)
@@ -84,11 +85,11 @@ def plan_sequences(counts: dict[int, int], capacity: Capacity) -> list[tuple[int
     return slots
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, most: int) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, most: int, remember: int) -> DataFrame:
     """Encode each text, add the end id, and cut what is longer than ``most`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(vocabulary), np.array([end_id], ID).tobytes()
+        encoder, end = text_encoder(vocabulary, remember), np.array([end_id], ID).tobytes()
         for batch in batches:
             rows = []
             for doc, data in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
@@ -104,17 +105,19 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, most: int) -> Da
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity: Capacity = Capacity()) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity: Capacity = Capacity(), remember: int = 1_000_000) -> DataFrame:
     """Place every document in a training sequence.
 
     ``docs`` needs doc_id and text; other columns are ignored. A null or empty
     text is the end id alone. Returns a row per piece: doc_id, piece, start,
-    length, ids_crc32, sequence_id and offset. No rows give no rows.
+    length, ids_crc32, sequence_id and offset. No rows give no rows. Each Python
+    worker keeps the ids of ``remember`` words, at about 200 bytes each.
     """
     spark = docs.sparkSession
     # ranks are dealt within a length and a bucket, so that a very common length is no single task
     bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    pieces = saved(token_pieces(docs, vocabulary, end_id, capacity.tokens).withColumn("bucket", bucket), "pieces")
+    with small_batches(spark):
+        pieces = saved(token_pieces(docs, vocabulary, end_id, capacity.tokens, remember).withColumn("bucket", bucket), "pieces")
     cells = saved(pieces.groupBy("length", "bucket").count(), "piece-counts")
     counts = {r["length"]: r["n"] for r in cells.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     slots = sorted(plan_sequences(counts, capacity))

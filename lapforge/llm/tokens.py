@@ -102,6 +102,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(vocabulary: str) -> TextEncoder:
+def text_encoder(vocabulary: str, remember: int = 1_000_000) -> TextEncoder:
     """The encoder of a vocabulary file, kept with its words from task to task."""
-    return TextEncoder(vocabulary)
+    return TextEncoder(vocabulary, remember)

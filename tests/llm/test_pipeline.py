@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small tables, made up for the tests."""
 
 import corpus_pipeline
+from lapforge.llm import near_duplicates, packing
 from tests.llm.rows import SCHEMA
 
 
@@ -35,3 +36,16 @@ def test_all_stages_pack_what_is_clean(spark, scratch):
     assert (named[200], named[205], named[0], named[100]) == ("en", "fr", "en", "fr") and not {203, 204} & named.keys()
     packed = corpus_pipeline.run(spark, scratch).collect()
     assert {r["doc_id"] for r in packed} == {i for i, *_ in rows} - {201, 202, 203, 204} and len({r["sequence_id"] for r in packed}) == 1
+
+
+def test_whole_texts_reach_python_in_small_batches(spark, scratch, monkeypatch):
+    name, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+
+    def noted(step):
+        return lambda *args: seen.append(int(spark.conf.get(name))) or step(*args)
+
+    for module, step in ((near_duplicates, "summarise"), (near_duplicates, "shared_postings"), (near_duplicates, "link_large_sets"), (packing, "token_pieces")):
+        monkeypatch.setattr(module, step, noted(getattr(module, step)))
+    docs = spark.createDataFrame([(i, f"text number {i}", "en", None, None, 0) for i in range(4)], SCHEMA)
+    corpus_pipeline.packed(spark, corpus_pipeline.one_of_each_group(spark, docs, scratch), scratch).collect()
+    assert len(seen) == 4 and max(seen) <= 2000

@@ -78,3 +78,10 @@ def test_packing_holds_every_piece_once(spark):
     assert (found.groupby("sequence_id")["length"].cumsum() - found["length"] == found["offset"]).all()
     assert found["sequence_id"].nunique() == -(-found["length"].sum() // 4096)
     assert pack_documents(spark.createDataFrame([], SCHEMA), vocabulary("word_bpe_49k.json")).count() == 0
+
+
+def test_packing_gives_the_same_ids_however_few_words_are_kept(spark):
+    docs = spark.createDataFrame([(i, f"some words, number {i}\nand some words again") for i in range(20)], "doc_id bigint, text string")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    few, many = ({(r["doc_id"], r["length"], r["ids_crc32"]) for r in pack_documents(docs, vocabulary, remember=n).collect()} for n in (1, 1000))
+    assert few == many and len(few) == 20
