@@ -17,6 +17,7 @@ from lapforge.llm.decontamination import find_benchmark_text
 from lapforge.llm.language import UNKNOWN, LanguageModel, fit_languages, predicted_language
 from lapforge.llm.near_duplicates import near_duplicates
 from lapforge.llm.packing import pack_documents
+from lapforge.session import small_batches
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         model = LanguageModel({"any": ["any"]}, {})
     judged = docs.withColumn("lang_pred_", predicted_language(spark, model)["lang_pred"]).where(F.col("lang_pred_") != UNKNOWN)
     learned = F.when(F.col("lang_pred_").isin([lang for langs in model.families.values() for lang in langs if model.machines]), F.col("lang_pred_"))
-    return judged.withColumn("lang", F.coalesce("lang", learned)).select(*docs.columns)
+    with small_batches(spark):
+        return saved(judged.withColumn("lang", F.coalesce("lang", learned)).select(*docs.columns), "documents-in-a-language")
 
 
 def numbered(docs: DataFrame, label: str) -> DataFrame:

@@ -49,3 +49,16 @@ def test_whole_texts_reach_python_in_small_batches(spark, scratch, monkeypatch):
     docs = spark.createDataFrame([(i, f"text number {i}", "en", None, None, 0) for i in range(4)], SCHEMA)
     corpus_pipeline.packed(spark, corpus_pipeline.one_of_each_group(spark, docs, scratch), scratch).collect()
     assert len(seen) == 4 and max(seen) <= 2000
+
+
+def test_languages_are_named_in_small_batches(spark, scratch, monkeypatch):
+    seen, save = [], corpus_pipeline.saved
+
+    def noted(docs, label):
+        seen.append(int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+        return save(docs, label)
+
+    monkeypatch.setattr(corpus_pipeline, "saved", noted)
+    docs = spark.createDataFrame([(i, f"text number {i}", "en", None, None, 0) for i in range(4)], SCHEMA)
+    assert corpus_pipeline.known_language(spark, docs, scratch).count() == 4
+    assert seen and max(seen) <= 2000
