@@ -1,11 +1,12 @@
 """Phrases whose words keep together more than chance would have it, per language.
 
-Texts are coded as numbers of frequent words, and all runs of two to five such
-words are counted. A run is packed into one whole number, which is permuted so
-that it can be undone, and split: the high bits, the quotient, choose a place in
-a sorted filter, and the rest is kept there in full beside a small counter. So
+Texts are coded as numbers of frequent words. Pairs of such words are counted
+first, and then the runs of three to five words in which every pair is frequent,
+as no other run can be. A run is packed into one whole number, which is permuted
+so that it can be undone, and split: the high bits, the quotient, choose a place
+in a sorted filter, and the rest is kept there in full beside a small counter. So
 the filter loses nothing, and filters of different shards merge in order, range
-by range. Word numbers reach each shard through a join, never as one whole
+by range. Each shard learns the numbers of its own words only, never one whole
 dictionary, so the vocabulary may grow with the corpus.
 """
 
@@ -13,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,12 +28,24 @@ from lapforge.llm.words import LOWER
 
 LONGEST = 5  # words in a phrase
 SHARD_TOKENS = 1 << 20
+BUCKET_WORDS = 1 << 19  # words of shards that one task numbers at once
 RANGE_PHRASES = 1 << 21  # places of phrases, at most, that one task merges at once, in about 90 bytes each
 # lower-cased text in which every mark that ends a piece is a full stop
 PIECES = bytes(46 if chr(b) in ".,;:!?\n\x0b\x0c\r" else LOWER[b] for b in range(256))
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """32-bit numbers, compressed. Bytes of the same weight stand together, as those pack best."""
+    return pa.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes, size: int) -> np.ndarray:
+    """The numbers that ``squeezed`` was given; ``size`` says how many."""
+    flat = np.frombuffer(pa.decompress(data, decompressed_size=4 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(flat.reshape(4, -1).T).view("<u4").ravel()
+
+
 class Numbers(dict[bytes, int]):
     """Numbers words from 0 in the order in which they are first asked for."""
 
@@ -40,10 +55,10 @@ class Numbers(dict[bytes, int]):
 
 
 def coded_shards(docs: DataFrame, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
-    """Texts of one language as word numbers of their own: shard, lang, words, times and tokens.
+    """Texts of one language as word numbers of their own: shard, lang, words, times, size and tokens.
 
     Number 0 ends a piece; number i + 1 is ``words[i]``, which occurs ``times[i]``
-    times. A shard closes at ``shard_tokens`` numbers and never splits a document.
+    times. ``tokens`` holds ``size`` numbers, squeezed. A shard closes at ``shard_tokens`` numbers and never splits a document.
     """
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +73,9 @@ def coded_shards(docs: DataFrame, shard_tokens: int = SHARD_TOKENS) -> DataFrame
             size[lang] = 0
             numbers, tokens = numbered.pop(lang), np.concatenate(coded.pop(lang))
             times = np.bincount(tokens, minlength=len(numbers))[1:]
-            row = [[(part << 32) + made], [lang], [list(numbers)[1:]], [times], [tokens.tobytes()]]
-            kinds = (pa.int64(), pa.string(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.binary())
-            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], names=["shard", "lang", "words", "times", "tokens"])
+            row = [[(part << 32) + made], [lang], [list(numbers)[1:]], [times], [len(tokens)], [squeezed(tokens)]]
+            kinds = (pa.int64(), pa.string(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.int64(), pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], names=["shard", "lang", "words", "times", "size", "tokens"])
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
@@ -74,19 +89,54 @@ def coded_shards(docs: DataFrame, shard_tokens: int = SHARD_TOKENS) -> DataFrame
             yield close(lang)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    return texts.where("text is not null").mapInArrow(code, "shard bigint, lang string, words array<binary>, times array<bigint>, tokens binary")
+    return texts.where("text is not null").mapInArrow(code, "shard bigint, lang string, words array<binary>, times array<bigint>, size bigint, tokens binary")
+
 
+def numbered_words(shards: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Number the words of each language that occur at least ``least`` times, from 1.
 
-def numbered_words(shards: DataFrame, least: int) -> DataFrame:
-    """The words of each language that occur at least ``least`` times, numbered from 1: lang, word, times and id."""
-    spark = shards.sparkSession
-    own = shards.select("lang", F.explode(F.arrays_zip("words", "times")).alias("w")).groupBy("lang", F.col("w.words").alias("word"))
-    bucket = F.pmod(F.xxhash64("word"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    frequent = saved(own.agg(F.sum("w.times").alias("times")).where(F.col("times") >= least).withColumn("bucket", bucket), "frequent-words")
-    before = Window.partitionBy("lang").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = frequent.groupBy("lang", "bucket").count().select("lang", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
-    place = F.row_number().over(Window.partitionBy("lang", "bucket").orderBy("word"))
-    return saved(frequent.withColumn("place", place).join(starts, ["lang", "bucket"]).select("lang", "word", "times", (F.col("base") + F.col("place")).alias("id")), "word-numbers")
+    Returns these words (lang, word, times, id), and for each shard its own ones:
+    ``numbers`` has their places in the shard's list of words and their ids.
+    """
+    total = shards.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    buckets = 1 + total // BUCKET_WORDS
+    dealt = pa.schema([("bucket", pa.int32()), ("shard", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("words", pa.list_(pa.binary())), ("times", pa.list_(pa.int64()))])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, times = batch["words"][row].values, batch["times"][row].values
+                bucket = np.fromiter(map(crc32, words.to_pylist()), np.int64, len(words)) % buckets
+                order = np.argsort(bucket, kind="stable")
+                bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                for i in np.flatnonzero(np.diff(bounds)).tolist():
+                    own = order[bounds[i] : bounds[i + 1]]
+                    columns = [[i], [batch["shard"][row].as_py()], [batch["lang"][row].as_py()], [own.astype("<u4").tobytes()], [words.take(pa.array(own))], [times.take(pa.array(own))]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, dealt)], schema=dealt)
+
+    def number(group: pa.Table) -> pa.Table:
+        out, bucket = [], group["bucket"][0].as_py()
+        for lang in group["lang"].unique():
+            rows = group.filter(pc.equal(group["lang"], lang)).combine_chunks()
+            coded = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
+            which, sizes = coded.indices.to_numpy(), pc.list_value_length(rows["words"]).to_numpy()
+            times = np.zeros(len(coded.dictionary), np.int64)
+            np.add.at(times, which, pc.list_flatten(rows["times"]).to_numpy())
+            often = np.flatnonzero(times >= least)
+            ids = np.zeros(len(times), np.int64)
+            ids[often] = np.arange(len(often)) * buckets + bucket + 1  # no other bucket has these
+            out.append(pa.table({"lang": pa.array([lang.as_py()] * len(often), pa.string()), "word": coded.dictionary.take(pa.array(often)), "times": times[often], "id": ids[often]}))
+            known = []
+            for places, own in zip(rows["places"].to_pylist(), np.split(ids[which], np.cumsum(sizes)[:-1])):
+                known.append((np.frombuffer(places, "<u4")[own > 0].tobytes(), own[own > 0].astype("<u4").tobytes()))
+            out.append(pa.table({"shard": rows["shard"], "places": pa.array([k[0] for k in known], pa.binary()), "ids": pa.array([k[1] for k in known], pa.binary())}))
+        return pa.concat_tables(out, promote_options="default").select(["lang", "word", "times", "id", "shard", "places", "ids"])
+
+    words = shards.select("shard", "lang", "words", "times").mapInArrow(deal, "bucket int, shard bigint, lang string, places binary, words array<binary>, times array<bigint>")
+    numbered = words.groupBy("bucket").applyInArrow(number, "lang string, word binary, times bigint, id bigint, shard bigint, places binary, ids binary")
+    numbered = saved(numbered, "word-numbers")
+    numbers = numbered.where("shard is not null").groupBy("shard").agg(F.collect_list(F.struct("places", "ids")).alias("numbers"))
+    return numbered.where("shard is null").select("lang", "word", "times", "id"), numbers
 
 
 @dataclass(frozen=True)
@@ -147,6 +197,31 @@ class PhraseKeys:
         return words
 
 
+class PairKeys(PhraseKeys):
+    """Pairs of words as whole numbers of one part."""
+
+    @property
+    def limbs(self) -> int:
+        return 1
+
+    @property
+    def width(self) -> int:
+        return max(2 * self.bits, self.ranges + 1)
+
+    def _turned(self, keys: np.ndarray, factor: int) -> np.ndarray:
+        return keys * np.uint64(factor) & np.uint64(2**self.width - 1)
+
+    def pack(self, words: np.ndarray) -> np.ndarray:
+        keys, half = self._turned(words[:1] << np.uint64(self.bits) | words[1:], int(ODD[0])), np.uint64((self.width + 1) // 2)
+        return self._turned(keys ^ keys >> half, int(ODD[1]))
+
+    def unpack(self, keys: np.ndarray) -> np.ndarray:
+        first, second = (pow(int(odd), -1, 2**self.width) for odd in ODD)
+        keys, half = self._turned(keys, second), np.uint64((self.width + 1) // 2)
+        keys = self._turned(keys ^ keys >> half, first)
+        return np.concatenate([keys >> np.uint64(self.bits), keys & np.uint64(2**self.bits - 1)])
+
+
 def merged(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys in order, each once, with the sum of its counts."""
     order = np.lexsort(keys[::-1])
@@ -200,44 +275,106 @@ def read_filter(form: PhraseKeys, row: dict) -> tuple[np.ndarray, np.ndarray]:
     return keys, times
 
 
-def shard_phrases(ids: np.ndarray, form: PhraseKeys) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and counts of all runs of two to five words; 0 among ``ids`` parts runs."""
-    padded = np.concatenate([ids, np.zeros(LONGEST, np.uint64)])
-    starts = np.flatnonzero(ids)
-    same = ids[starts]  # equal where the runs so far are equal
+def shard_pairs(ids: np.ndarray, form: PairKeys) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where pairs of words start, which pair each is, and the sorted keys and counts of all pairs; 0 among ``ids`` parts words."""
+    starts = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+    keys, which, times = np.unique(form.pack(np.stack([ids[starts], ids[starts + 1]]))[0], return_inverse=True, return_counts=True)
+    return starts, which, keys[None], times
+
+
+def longer_phrases(ids: np.ndarray, starts: np.ndarray, which: np.ndarray, form: PhraseKeys) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and counts of all runs of three to five words that consist of the pairs at ``starts``."""
+    paired = np.zeros(len(ids) + LONGEST, bool)
+    paired[starts] = True
+    same = which.astype(np.uint64)  # equal where the runs so far are equal
     keys, times = [], []
-    for length in range(2, LONGEST + 1):
-        stay = padded[starts + length - 1] > 0
+    for length in range(3, LONGEST + 1):
+        stay = paired[starts + length - 2]
         starts, same = starts[stay], same[stay]
-        runs = same << np.uint64(form.bits) | padded[starts + length - 1]
+        runs = same << np.uint64(form.bits) | ids[starts + length - 1]
         _, first, same, often = np.unique(runs, return_index=True, return_inverse=True, return_counts=True)
         same = same.astype(np.uint64)
         words = np.zeros((LONGEST, len(first)), np.uint64)
         for i in range(length):
-            words[i] = padded[starts[first] + i]
+            words[i] = ids[starts[first] + i]
         keys.append(form.pack(words))
         times.append(often)
     return merged(np.concatenate(keys, axis=1), np.concatenate(times))
 
 
-def frequent_phrases(shards: DataFrame, vocabulary: DataFrame, least: int) -> DataFrame:
+def _word_ids(row: dict) -> np.ndarray:
+    """The text of a shard as ids of frequent words, with 0 for anything else."""
+    tokens = unsqueezed(row["tokens"], row["size"])
+    number = np.zeros(row["most"] + 1, np.uint64)
+    for own in row["numbers"]:
+        number[np.frombuffer(own["places"], "<u4").astype(np.int64) + 1] = np.frombuffer(own["ids"], "<u4")
+    return number[tokens]
+
+
+def _phrases(lang: str, form: PhraseKeys, keys: np.ndarray, times: np.ndarray) -> pa.Table:
+    """Keys and their counts as lang, ids and times."""
+    words = form.unpack(keys).T
+    flat, sizes = words[words > 0].astype(np.int64), (words > 0).sum(axis=1)
+    ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat))
+    return pa.table({"lang": pa.array([lang] * len(sizes), pa.string()), "ids": ids, "times": pa.array(times)})
+
+
+def _ranges(places: int) -> int:
+    """Bits that name a range, so that one task merges few enough places of phrases."""
+    return max(0, (int(places) // RANGE_PHRASES).bit_length())
+
+
+FILTER = "range int, shard bigint, lang string, runs binary, remainders array<binary>, times binary, large binary"
+FILTER_ARROW = pa.schema(
+    [("range", pa.int32()), ("shard", pa.int64()), ("lang", pa.string()), ("runs", pa.binary())]
+    + [("remainders", pa.list_(pa.binary())), ("times", pa.binary()), ("large", pa.binary())]
+)
+
+
+def frequent_phrases(shards: DataFrame, vocabulary: DataFrame, numbers: DataFrame, least: int) -> DataFrame:
     """Phrases of two to five words that occur at least ``least`` times: lang, ids and times."""
     most, total = vocabulary.agg(F.coalesce(F.max("id"), F.lit(1)), F.coalesce(F.sum("times"), F.lit(0))).first()
-    ranges = max(0, (4 * int(total) // RANGE_PHRASES).bit_length())
-    form = PhraseKeys(int(most).bit_length(), ranges)
-    kept = pa.schema([
-        ("range", pa.int32()), ("lang", pa.string()), ("runs", pa.binary()), ("remainders", pa.list_(pa.binary())), ("times", pa.binary()), ("large", pa.binary()),
-    ])
+    bits = int(most).bit_length()
+    pair_form = PairKeys(bits, _ranges(total))
+    coded = shards.select("shard", "lang", "size", "tokens", F.size("words").alias("most")).join(numbers, "shard")
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                _, _, keys, times = shard_pairs(_word_ids(row), pair_form)
+                for found in write_filters(pair_form, keys, times):
+                    yield pa.RecordBatch.from_pylist([found | {"shard": row["shard"], "lang": row["lang"]}], schema=FILTER_ARROW)
+
+    def merge_pairs(group: pa.Table) -> pa.Table:
+        filters: dict[str, list[tuple[int, np.ndarray, np.ndarray]]] = {}
+        for row in group.to_pylist():
+            filters.setdefault(row["lang"], []).append((row["shard"], *read_filter(pair_form, row)))
+        out = []
+        for lang, own in filters.items():
+            keys, times = merged(np.concatenate([k for _, k, _ in own], axis=1), np.concatenate([t for _, _, t in own]))
+            keys, times = keys[:, times >= least], times[times >= least]
+            out.append(_phrases(lang, pair_form, keys, times))
+            # each shard is told which of its pairs are frequent, a bit for each in their order
+            told = [np.packbits(np.isin(k[0], keys[0], assume_unique=True)).tobytes() for _, k, _ in own]
+            out.append(pa.table({"shard": [shard for shard, _, _ in own], "range": pa.array([group["range"][0].as_py()] * len(own), pa.int32()), "pairs": [k.shape[1] for _, k, _ in own], "often": told}))
+        return pa.concat_tables(out, promote_options="default").select(["lang", "ids", "times", "shard", "range", "pairs", "often"])
+
+    pairs = coded.mapInArrow(count_pairs, FILTER).groupBy("range")
+    pairs = saved(pairs.applyInArrow(merge_pairs, "lang string, ids array<bigint>, times bigint, shard bigint, range int, pairs bigint, often binary"), "word-pairs")
+    found = pairs.where("shard is null").select("lang", "ids", "times")
+    form = PhraseKeys(bits, _ranges((LONGEST - 2) * found.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                places, ids = (batch["numbers"][row].values.field(i).to_numpy() for i in (0, 1))
-                number = np.zeros(batch["size"][row].as_py() + 1, np.uint64)
-                number[places + 1] = ids
-                tokens = np.frombuffer(batch["tokens"][row].as_buffer(), np.uint32)
-                for found in write_filters(form, *shard_phrases(number[tokens], form)):
-                    yield pa.RecordBatch.from_pylist([found | {"lang": batch["lang"][row].as_py()}], schema=kept)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                ids = _word_ids(row)
+                starts, which, _, _ = shard_pairs(ids, pair_form)
+                told = sorted(row["told"], key=lambda t: t["range"])
+                often = np.concatenate([np.unpackbits(np.frombuffer(t["often"], np.uint8), count=t["pairs"]) for t in told])[which] > 0
+                for filled in write_filters(form, *longer_phrases(ids, starts[often], which[often], form)):
+                    yield pa.RecordBatch.from_pylist([filled | {"shard": row["shard"], "lang": row["lang"]}], schema=FILTER_ARROW)
 
     def merge(group: pa.Table) -> pa.Table:
         filters: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -246,19 +383,12 @@ def frequent_phrases(shards: DataFrame, vocabulary: DataFrame, least: int) -> Da
         out = []
         for lang, own in filters.items():
             keys, times = merged(np.concatenate([k for k, _ in own], axis=1), np.concatenate([t for _, t in own]))
-            often = times >= least
-            words = form.unpack(keys[:, often]).T
-            flat, sizes = words[words > 0].astype(np.int64), (words > 0).sum(axis=1)
-            ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat))
-            out.append(pa.table({"lang": pa.array([lang] * len(sizes), pa.string()), "ids": ids, "times": pa.array(times[often])}))
+            out.append(_phrases(lang, form, keys[:, times >= least], times[times >= least]))
         return pa.concat_tables(out)
 
-    # each shard learns the numbers of its own frequent words only
-    words = shards.select("shard", "lang", F.posexplode("words").alias("place", "word")).join(vocabulary.select("lang", "word", "id"), ["lang", "word"])
-    numbers = words.groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("numbers"))
-    coded = shards.select("shard", "lang", "tokens", F.size("words").alias("size")).join(numbers, "shard")
-    filters = coded.mapInArrow(count, "range int, lang string, runs binary, remainders array<binary>, times binary, large binary")
-    return saved(filters.groupBy("range").applyInArrow(merge, "lang string, ids array<bigint>, times bigint"), "phrases")
+    told = pairs.where("shard is not null").groupBy("shard").agg(F.collect_list(F.struct("range", "pairs", "often")).alias("told"))
+    longer = coded.join(told, "shard").mapInArrow(count, FILTER).groupBy("range").applyInArrow(merge, "lang string, ids array<bigint>, times bigint")
+    return found.union(saved(longer, "longer-phrases"))
 
 
 def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
@@ -275,8 +405,8 @@ def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> Dat
     n (all words of the language) and score.
     """
     shards = saved(coded_shards(docs), "coded-texts", together=4)
-    vocabulary = numbered_words(shards, least)
-    phrases = frequent_phrases(shards, vocabulary, least)
+    vocabulary, numbers = numbered_words(shards, least)
+    phrases = frequent_phrases(shards, vocabulary, numbers, least)
     sizes = shards.groupBy("lang").agg(F.sum(F.expr("aggregate(times, 0L, (a, b) -> a + b)")).alias("n"))
 
     # a longer phrase with the same count hides both phrases that are one word shorter, and those hide theirs

@@ -7,7 +7,7 @@ from math import floor, log
 
 import numpy as np
 
-from lapforge.llm.collocations import PhraseKeys, merged, mine_collocations, read_filter, write_filters
+from lapforge.llm.collocations import PairKeys, PhraseKeys, longer_phrases, merged, mine_collocations, read_filter, shard_pairs, write_filters
 from lapforge.llm.lexical_search import rank_documents
 from tests.llm.rows import SCHEMA, odd_documents
 
@@ -94,3 +94,21 @@ def test_filters_lose_nothing():
         parts = [read_filter(form, row) for row in write_filters(form, keys, times)]
         assert (np.concatenate([k for k, _ in parts], axis=1) == keys).all() and (np.concatenate([t for _, t in parts]) == times).all()
         assert len({tuple(k) for k in keys.T.tolist()}) == len({tuple(w) for w in words.T.tolist()}) == keys.shape[1]
+
+
+def test_pairs_can_be_unpacked():
+    rng = np.random.default_rng(0)
+    for bits, ranges in ((1, 0), (1, 4), (9, 3), (17, 7), (31, 12), (32, 0)):
+        words, form = rng.integers(1, 2**bits, (2, 3000)).astype(np.uint64), PairKeys(bits, ranges)
+        assert (form.unpack(form.pack(words)) == words).all()
+        keys, times = merged(form.pack(words), rng.integers(1, 600, 3000))
+        parts = [read_filter(form, row) for row in write_filters(form, keys, times)]
+        assert (np.concatenate([k for k, _ in parts], axis=1) == keys).all() and (np.concatenate([t for _, t in parts]) == times).all()
+
+
+def test_longer_phrases_are_counted_only_where_their_pairs_are_frequent():
+    ids = np.array([1, 2, 3, 9, 1, 2, 3, 0, 1, 2, 8, 7, 6], np.uint64)
+    starts, which, _, times = shard_pairs(ids, PairKeys(4))
+    often, form = times[which] >= 2, PhraseKeys(4)
+    keys, times = longer_phrases(ids, starts[often], which[often], form)
+    assert form.unpack(keys).T.tolist() == [[1, 2, 3, 0, 0]] and times.tolist() == [2]
