@@ -1,8 +1,8 @@
 """Compressed token shards that can be searched without unpacking them.
 
-Each shard is one Parquet file with one row: a wavelet matrix over the token
-ids of consecutive documents. The matrix keeps one bit-plane per bit of an id,
-highest bit first, and each plane lists the rows with bit 0 before those with
+Each shard is one row, in a row group of its own: a wavelet matrix over the
+token ids of consecutive documents. The matrix keeps one bit-plane per bit of an
+id, highest bit first, and each plane lists the rows with bit 0 before those with
 bit 1 for the next one. With running counts of ones, single ids can be read,
 counted and found in the shard without decoding the rest.
 """
@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapforge.llm.common import table
+from lapforge.llm.common import saved, table
 from lapforge.llm.tokens import ID, text_encoder
-from lapforge.session import run_dir
+from lapforge.session import run_dir, small_batches
 
 BLOCK = 512  # bits between two running counts
 SHARD = (
@@ -152,7 +152,8 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: str, end_id: int =
             yield close()
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(shards, SHARD).write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
+    with small_batches(docs.sparkSession):
+        ordered.mapInArrow(shards, SHARD).write.option("parquet.block.row.count.limit", 1).option("compression", "zstd").parquet(path)
 
 
 LIST = pa.list_(pa.binary())
@@ -188,6 +189,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     rows = store.select("part", "shard", "n_tokens", "doc_ids", "lengths", "zeros", "planes")
     rows = rows.mapInArrow(documents, "part int, shard int, doc_id bigint, place bigint, n_tokens bigint, ids_crc32 bigint")
+    with small_batches(spark, 8):  # rows are whole shards
+        rows = saved(rows, "stored-documents")
     before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = store.groupBy("part").agg(F.sum("n_tokens").alias("total")).select("part", F.coalesce(before, F.lit(0)).alias("part_start"))
     inside = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))

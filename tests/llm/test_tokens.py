@@ -43,6 +43,13 @@ def test_store_gives_back_every_document(spark, scratch):
         start += len(ids)
 
 
+def test_store_keeps_the_shards_of_a_task_in_one_file(spark, scratch):
+    docs = spark.createDataFrame([(i, "some words " * 20) for i in range(60)], "doc_id bigint, text string").coalesce(1)
+    write_token_store(docs, f"{scratch}/store", vocabulary("byte_bpe_50k.json"), shard_tokens=100)
+    store = spark.read.parquet(f"{scratch}/store")
+    assert store.count() > 10 and len(store.inputFiles()) <= store.select("part").distinct().count() + 1
+
+
 def test_empty_store(spark, scratch):
     write_token_store(spark.createDataFrame([], SCHEMA), f"{scratch}/store", vocabulary("byte_bpe_50k.json"))
     assert read_token_store(spark, f"{scratch}/store").count() == 0
