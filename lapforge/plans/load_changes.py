@@ -34,7 +34,8 @@ def _record(columns: list[str]) -> Column:
 
 
 def entry_changes(table: DataFrame, keys: list[str]) -> DataFrame:
-    """Every entry with ``change`` (new, unchanged or corrected) and the load it was compared with.
+    """Every entry with ``change`` (new, unchanged or corrected) and the load it was compared with,
+    and the same of the entry after it.
 
     An entry repeats the one before if both have as many rows, and each row was
     last seen in that load. So entries are compared exactly without being gathered.
@@ -51,20 +52,19 @@ def entry_changes(table: DataFrame, keys: list[str]) -> DataFrame:
     entries = entries.withColumn("previous_load", F.lag("load_id").over(before)).withColumn("previous_size", F.lag("size").over(before))
     same = (F.col("size") == F.col("known")) & (F.col("size") == F.col("previous_size")) & (F.col("seen") == F.col("previous_load"))
     change = F.when(F.col("previous_load").isNull(), "new").when(same, "unchanged").otherwise("corrected")
-    return entries.select(*keys, "load_id", "previous_load", change.alias("change"))
+    entries = entries.withColumn("change", change).withColumn("next_load", F.lead("load_id").over(before)).withColumn("next_change", F.lead("change").over(before))
+    return entries.select(*keys, "load_id", "previous_load", "change", "next_load", "next_change")
 
 
 def corrected_rows(table: DataFrame, keys: list[str], changes: DataFrame) -> DataFrame:
     """The old and the new rows of every corrected entry, as JSON records."""
-    corrected = changes.where("change = 'corrected'").select(
-        *(F.col(k).alias(f"key_{k}") for k in keys), F.col("load_id").alias("corrected_by"),
-        F.inline(F.array(F.struct(F.lit("old").alias("side"), F.col("previous_load").alias("held_by")), F.struct(F.lit("new").alias("side"), F.col("load_id").alias("held_by")))),
+    # a single column names the entry, so one filter drops the rows of all others before they move
+    entry = F.struct(*keys, "load_id").alias("entry")
+    corrected = changes.where("change = 'corrected' or next_change = 'corrected'").select(
+        entry, F.when(F.col("change") == "corrected", F.col("load_id")).alias("new_in"), F.when(F.col("next_change") == "corrected", F.col("next_load")).alias("old_in")
     )
-    # one number for each entry lets a single filter drop the rows of all others before they move
-    corrected = corrected.withColumn("held_entry", F.xxhash64(*(f"key_{k}" for k in keys), "held_by"))
-    rows = table.withColumn("entry_number", F.xxhash64(*keys, "load_id"))
-    same = reduce(Column.__and__, (rows[k].eqNullSafe(corrected[f"key_{k}"]) for k in keys), rows["load_id"] == corrected["held_by"])
-    found = rows.join(corrected, same & (rows["entry_number"] == corrected["held_entry"])).select("corrected_by", "side", *table.columns).distinct()
+    sides = F.inline(F.array(*(F.struct(F.lit(side).alias("side"), F.col(f"{side}_in").alias("corrected_by")) for side in ("old", "new"))))
+    found = table.select("*", entry).join(corrected, "entry").select(*table.columns, sides).where("corrected_by is not null").distinct()
     return found.select("corrected_by", _record(keys).alias("entry"), "side", _record([c for c in table.columns if c != "load_id"]).alias("record"))
 
 
@@ -77,7 +77,7 @@ def load_changes(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
         kinds = (F.count_if(F.col("change") == kind).alias(f"{kind}_entries") for kind in ("new", "unchanged", "corrected"))
         counts.append(changes.groupBy(F.lit(name).alias("table_name"), "load_id").agg(*kinds))
         corrections.append(corrected_rows(table, keys, changes).select(F.lit(name).alias("table_name"), "*"))
-    with bloom_joins(store.spark):
+    with bloom_joins(store.spark, broadcasts=False):
         store.write(reduce(DataFrame.union, corrections), "changes", "corrections")
     return reduce(DataFrame.union, counts)
 
