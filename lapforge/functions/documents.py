land_laps: parse each response twice instead of up to a dozen times

Symptom: landing lap responses used far more CPU than reading their JSON takes.
Evidence: Spark pushed the filter on parsed documents below the parsing and wrote the whole expression into it again, once for each mention, so a filter parsed and quoted a response several times before the projection did it all again.
Fix: the filter is gone, as a document that cannot be parsed gives no rows anyway. The check for a single whole document parses it once and names the result. Parsing before and after numbers are quoted stays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 859 -> 556 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 56 -> 31 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4872 -> 2510 s, shuffle 0.00 -> 0.00 GB, spill 1.16 -> 1.16 GB, read 2.75 -> 2.75 GB, longest task 180 -> 80 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 935 -> 557 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 61 -> 33 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,9 +10,9 @@ def whole_json_sql(column: str) -> str:
     """SQL for the VARIANT of a text column; NULL unless the text is exactly one
     JSON document without repeated keys. Spark's own parser ignores what
     follows a document, so it is read as a list that must have two elements.
+    The list is parsed once and looked at by name: Spark would parse it again for
+    each mention in a filter.
     """
     listed = f"try_parse_json(concat('[', {column}, ',\"{_END}\"]'))"
-    return (
-        f"if(try_variant_get({listed}, '$[1]', 'string') = '{_END}' and try_variant_get({listed}, '$[2]', 'variant') is null,"
-        f" try_variant_get({listed}, '$[0]', 'variant'), null)"
-    )
+    whole = f"try_variant_get(d, '$[1]', 'string') = '{_END}' and try_variant_get(d, '$[2]', 'variant') is null"
+    return f"transform(array({listed}), d -> if({whole}, try_variant_get(d, '$[0]', 'variant'), null))[0]"

@@ -417,7 +417,6 @@ def shred(
     else:
         cur = df.selectExpr(*keep, f"{doc} AS __el")
         raw_fields, raws = [], []
-    cur = cur.where("__el IS NOT NULL")
     carried: list[str] = []
 
     for li, lv in enumerate(levels):

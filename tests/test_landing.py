@@ -91,3 +91,8 @@ def test_each_response_counts_even_for_repeated_urls(spark):
     body = envelope("SeasonTable", {"Seasons": [{"season": "2024", "url": "http://w/2024"}]})
     out = flatten(payloads(spark, [("seasons", 200, body), ("seasons", 200, body), ("seasons", 429, None)]), "seasons")
     assert out.count() == 2
+
+
+def test_responses_are_parsed_once_to_be_checked_and_once_to_be_read(spark):
+    plan = flatten(payloads(spark, []), "laps")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2
