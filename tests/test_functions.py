@@ -20,6 +20,16 @@ def test_lenient_int_rounds_half_away_from_zero(spark):
     assert one_col(spark, vals, lenient_int) == [13, -3, 100, 7, None, None, None, None, 1, None]
 
 
+def test_lenient_int_reads_unusual_spellings_as_numbers(spark):
+    vals = ["12", "-7", "0", "007", "+5", "-0", "5.", "2147483647", "2147483648", "\u00a012 ", "1 2", "", "\t3"]
+    assert one_col(spark, vals, lenient_int) == [12, -7, 0, 7, 5, 0, 5, 2147483647, None, 12, None, None, None]
+
+
+def test_plain_whole_numbers_are_told_before_any_pattern(spark):
+    plan = spark.createDataFrame([("12",)], "x string").select(lenient_int("x"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("THEN") < plan.index("RLIKE")
+
+
 def test_lenient_double_rejects_suffixes(spark):
     assert one_col(spark, ["12.5", "1.5d", "1.5e2", "", "N/A"], lenient_double) == [12.5, None, 150.0, None, None]
 
